@@ -46,13 +46,18 @@ def orders_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     known = tables.read_users(spark, data_dir).select("user_id").distinct()
     orphans = (per_user_month.join(known, "user_id", "left_anti").groupBy("order_month")
                .agg(F.sum("_c").alias("orphan_orders")))
-    out = (rows_by_month.join(orders_by_month, "order_month", "full_outer")
-           .join(orphans, "order_month", "left"))
+    metrics_cols = ("raw_rows", "orders", "resent_rows", "corrected_orders", "quarantined_orders",
+                    "orphan_orders", "nonpositive_orders", "late_orders")
     zero = F.lit(0).cast("bigint")
-    return out.select(
-        "order_month", *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in (
-            "raw_rows", "orders", "resent_rows", "corrected_orders", "quarantined_orders", "orphan_orders",
-            "nonpositive_orders", "late_orders")])
+
+    def padded(df):
+        return df.select("order_month", *[F.col(c).cast("bigint").alias(c) if c in df.columns else
+                                          zero.alias(c) for c in metrics_cols])
+    # A union then a grouping keeps a NULL month as one group (a join would not match it).
+    out = (padded(rows_by_month).unionByName(padded(orders_by_month)).unionByName(padded(orphans))
+           .groupBy("order_month").agg(*[F.sum(c).alias(c) for c in metrics_cols]))
+    return out.select("order_month", *[F.coalesce(F.col(c), zero).cast("bigint").alias(c)
+                                       for c in metrics_cols])
 
 
 def feature_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A path pattern the file stream source can watch for one table's files."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table's files as a stream, in the declared schema."""
+    reader = spark.readStream.schema(schemas.BY_TABLE[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table with its declared schema (Parquet or headed CSV)."""
     schema = schemas.BY_TABLE[name]
