@@ -20,7 +20,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from churnlens.operators.ranking import DEFAULT_BUCKETS, approx_quantile, exact_quantile, running_totals
+from churnlens.operators.ranking import (DEFAULT_BUCKETS, approx_quantile, exact_quantile, join_on_keys,
+                                         running_totals)
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -39,7 +40,7 @@ def score_frame(scored: DataFrame, score_col: str = "proba", label_col: str = "l
     ranked = running_totals(counts, by, "t", ["pos", "neg"], descending=True, buckets=buckets)
     totals = (counts.groupBy(*by) if by else counts.groupBy()).agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    joined = ranked.join(totals, by, "inner") if by else ranked.crossJoin(totals)
+    joined = join_on_keys(ranked, totals, by)
     return joined.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
 
 
@@ -115,7 +116,7 @@ def flag_top_risk(scored: DataFrame, threshold: DataFrame | float, score_col: st
     if isinstance(threshold, (int, float)):
         return scored.withColumn(flag_col, F.col(score_col) >= F.lit(float(threshold)))
     th = threshold.select(*by, F.col("threshold").alias("_th"))
-    joined = scored.join(th, list(by), "left") if by else scored.crossJoin(th)
+    joined = join_on_keys(scored, th, list(by), "left")
     return joined.withColumn(flag_col, F.col(score_col) >= F.col("_th")).drop("_th")
 
 

@@ -20,6 +20,17 @@ from pyspark.sql import DataFrame, Window, functions as F
 DEFAULT_BUCKETS = 64
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on group keys where NULL matches NULL (a NULL group is a group)."""
+    keys = list(keys)
+    if not keys:
+        return left.crossJoin(right)
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
 def running_totals(df: DataFrame, by: Sequence[str], order_col: str, value_cols: Sequence[str],
                    descending: bool = False, buckets: int = DEFAULT_BUCKETS,
                    prefix: str = "cum_", tiebreak: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +46,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order_col: str, value_cols:
     bounds = (df.groupBy(*by).agg(
         F.percentile_approx(o, fractions, 10 * buckets).alias("_bounds")) if by else
         df.agg(F.percentile_approx(o, fractions, 10 * buckets).alias("_bounds")))
-    keyed = df.join(bounds, by, "left") if by else df.crossJoin(bounds)
+    keyed = join_on_keys(df, bounds, by, "left")
     bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < o))
     keyed = keyed.withColumn("_bucket", bucket).drop("_bounds")
 
@@ -47,7 +58,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order_col: str, value_cols:
         *[F.coalesce(F.sum(f"_t_{c}").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
           .alias(f"_o_{c}") for c in value_cols])
 
-    withoff = keyed.join(offsets, [*by, "_bucket"], "left")
+    withoff = join_on_keys(keyed, offsets, [*by, "_bucket"], "left")
     order = [o.desc() if descending else o.asc()] + [F.col(c) for c in tiebreak]
     inner = Window.partitionBy(*by, "_bucket").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -70,7 +81,7 @@ def exact_quantile(df: DataFrame, value_col: str, q: float, by: Sequence[str] =
         counts.agg(F.sum("_c").alias("n"))
     h = F.lit(float(q)) * (F.col("n") - 1)
     lo = F.floor(h)
-    sized = ranked.join(sizes, by, "inner") if by else ranked.crossJoin(sizes)
+    sized = join_on_keys(ranked, sizes, by)
     cum, prev = F.col("cum__c"), F.col("cum__c") - F.col("_c")
 
     def at(r):

@@ -72,18 +72,18 @@ def _np_quantile(xs, q):
 
 def test_grouped_metrics_match_brute_force(spark):
     rnd = random.Random(7)
-    rows = [(g, round(rnd.random(), 2), rnd.randint(0, 1)) for g in ("a", "b", "c") for _ in range(300)]
+    rows = [(g, round(rnd.random(), 2), rnd.randint(0, 1)) for g in ("a", "b", "c", None) for _ in range(300)]
     rows += [("d", 0.5, 1), ("d", 0.5, 1)]  # one class only: undefined ROC-AUC
     df = spark.createDataFrame(rows, "g string, proba double, label int")
     got = {r.g: r for r in metrics.ranking_metrics(df, by=["g"]).collect()}
-    for g in ("a", "b", "c"):
+    for g in ("a", "b", "c", None):
         s = [r[1] for r in rows if r[0] == g]
         y = [r[2] for r in rows if r[0] == g]
         assert got[g].roc_auc == pytest.approx(_brute_auc(s, y), rel=1e-12)
         assert got[g].average_precision == pytest.approx(_brute_ap(s, y), rel=1e-12)
     assert got["d"].roc_auc is None and got["d"].average_precision == pytest.approx(1.0)
     q = {r.g: r.quantile for r in exact_quantile(df, "proba", 0.9, ["g"], buckets=7).collect()}
-    for g in ("a", "b", "c", "d"):
+    for g in ("a", "b", "c", "d", None):
         assert q[g] == pytest.approx(_np_quantile([r[1] for r in rows if r[0] == g], 0.9))
 
 
