@@ -56,33 +56,37 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def merge_newest(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str],
-                 version_col: str, partition_col: str, keep: Column | None = None) -> None:
+                 version_col: str, partition_col: str, keep: Column | None = None,
+                 competitors: DataFrame | None = None) -> None:
     """Upsert ``batch`` into the partitioned table at ``path``.
 
     For each key the row with the greatest ``version_col`` among the stored row
     and the batch rows wins.  A winning row failing ``keep`` is a tombstone: it
     removes the key from the table.  Only partitions holding a touched key,
     before or after the merge, are rewritten.  Re-applying a batch changes
-    nothing.
+    nothing.  ``competitors`` are stored versions kept elsewhere (for
+    example the quarantine of a clean table); they take part in choosing the
+    newest version of a touched key but are never written here.
     """
     key = list(key)
     keep_col = keep if keep is not None else F.lit(True)
-    cols = [c for c in batch.columns]
+    cols = list(batch.columns)
     stored = read_if_exists(spark, path)
-
     incoming = batch.select(*cols).withColumn("_from_batch", F.lit(True))
+    touched_keys = incoming.select(*key).distinct()
+    candidates = incoming
+    if competitors is not None:
+        candidates = candidates.unionByName(
+            competitors.select(*cols).join(touched_keys, key, "left_semi").withColumn("_from_batch", F.lit(False)))
     if stored is None:
-        merged = _newest(incoming, key, version_col)
-        out = merged.where(keep_col).drop("_from_batch").checkpoint(eager=True)
+        out = _newest(candidates, key, version_col).where(keep_col).drop("_from_batch").checkpoint(eager=True)
         replace_table(out, path, [partition_col])
         return
 
     stored = stored.select(*cols)
-    touched_keys = incoming.select(*key).distinct()
     stored_touched = stored.join(touched_keys, key, "left_semi")
-    merged = _newest(
-        stored_touched.withColumn("_from_batch", F.lit(False)).unionByName(incoming),
-        key, version_col)
+    candidates = candidates.unionByName(stored_touched.withColumn("_from_batch", F.lit(False)))
+    merged = _newest(candidates, key, version_col)
     winners = merged.where(keep_col).drop("_from_batch")
 
     # Partitions whose content may change: those of the old rows of touched

@@ -17,14 +17,26 @@ from churnlens.streaming.runner import drain
 
 
 def merge_purchases(spark: SparkSession, raw_batch: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Upsert raw purchase rows into the clean table and its quarantine.
+
+    Both tables take part in choosing each order's newest version, so an
+    older version arriving after a newer one never wins, whichever table the
+    newer one went to.
+    """
     staged = ingest.stage_versions(raw_batch).checkpoint(eager=True)
     clean_cols = ingest.PURCHASE_COLUMNS + ["order_month"]
+    ingest_month = F.trunc(F.to_date("ingested_at"), "month").alias("ingest_month")
+    stored_q = sinks.read_if_exists(spark, quarantine_path)
+    q_as_clean = (stored_q.select(*ingest.PURCHASE_COLUMNS, F.trunc("order_date", "month").alias("order_month"))
+                  if stored_q is not None else None)
     sinks.merge_newest(spark, staged.select(*clean_cols), clean_path, ["order_id"], "ingested_at",
-                       "order_month", keep=ingest.quarantine_reason().isNull())
-    quarantine = staged.select(*ingest.PURCHASE_COLUMNS, "reason",
-                               F.trunc(F.to_date("ingested_at"), "month").alias("ingest_month"))
+                       "order_month", keep=ingest.quarantine_reason().isNull(), competitors=q_as_clean)
+    quarantine = staged.select(*ingest.PURCHASE_COLUMNS, "reason", ingest_month)
+    stored_c = sinks.read_if_exists(spark, clean_path)
+    c_as_q = (stored_c.select(*ingest.PURCHASE_COLUMNS, F.lit(None).cast("string").alias("reason"), ingest_month)
+              if stored_c is not None else None)
     sinks.merge_newest(spark, quarantine, quarantine_path, ["order_id"], "ingested_at", "ingest_month",
-                       keep=F.col("reason").isNotNull())
+                       keep=F.col("reason").isNotNull(), competitors=c_as_q)
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
