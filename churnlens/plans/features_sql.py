@@ -137,3 +137,79 @@ ft AS (
   LEFT JOIN reb r USING (user_id))"""
 
 BUILD_FEATURE_TABLE_SQL = f"WITH {FEATURE_TABLE_CTE} SELECT * FROM ft"
+
+
+def clean_orders_cte(name: str, where: str = "TRUE") -> str:
+    """Clean purchases (newest version per order among rows passing ``where``)."""
+    return f"""
+{name}_newest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn
+    FROM purchases WHERE {where}) WHERE rn = 1),
+{name} AS (
+  SELECT user_id, order_id, order_date, amount,
+         {_level_form('category', ['Vino', 'Cerveza', 'Destilado', 'Accesorio'])} AS category,
+         coupon_flag, ingested_at
+  FROM {name}_newest
+  WHERE user_id IS NOT NULL AND order_date IS NOT NULL AND amount IS NOT NULL)"""
+
+
+def snapshot_features_sql(snapshot: str, orders: str = "clean_orders", label_orders: str | None = "clean_orders",
+                          cats=("Accesorio", "Cerveza", "Destilado", "Vino"), regions=("Norte", "Sur"),
+                          canals=("Web", "WhatsApp"), days: int = 30) -> str:
+    """SELECT of the feature rows at one snapshot (needs clean_users and the order CTEs).
+
+    Shares divide by the spend over all non-null categories of the history.
+    """
+    s = f"DATE '{snapshot}'"
+    spend = ",\n         ".join(
+        f"sum(CASE WHEN category = '{c}' THEN amount ELSE 0 END) AS sp_{i}" for i, c in enumerate(cats))
+    shares = ", ".join(f"a.sp_{i} / CASE WHEN a.tot = 0 THEN 1 ELSE a.tot END AS share_{c}" for i, c in enumerate(cats))
+    dummies = ", ".join([f"CASE WHEN u.region = '{r}' THEN 1 ELSE 0 END AS region_{r}" for r in regions] +
+                        [f"CASE WHEN u.canal = '{c}' THEN 1 ELSE 0 END AS canal_{c}" for c in canals])
+    label = ""
+    label_join = ""
+    if label_orders:
+        label = "CASE WHEN r.user_id IS NULL THEN 1 ELSE 0 END AS churn_30d,"
+        label_join = (f"LEFT JOIN (SELECT DISTINCT user_id FROM {label_orders} WHERE order_date BETWEEN {s} "
+                      f"AND {s} + {days}) r USING (user_id)")
+    return f"""SELECT {s} AS snapshot_date, a.user_id, u.signup_date, a.last_date, {label}
+       a.freq_180, a.spend_total, a.spend_avg, a.coupon_rate,
+       CAST({s} - a.last_date AS BIGINT) AS recency_days,
+       CAST(CASE WHEN u.signup_date IS NULL THEN 0 ELSE greatest({s} - u.signup_date, 0) END AS BIGINT)
+         AS tenure_days,
+       CASE WHEN u.signup_date IS NULL THEN 0e0
+            ELSE a.spend_total / (greatest({s} - u.signup_date, 0) / 30e0 + 1e-9) END AS arpu,
+       {shares}, {dummies}
+FROM (SELECT user_id, max(order_date) AS last_date, count(*) AS freq_180, sum(amount) AS spend_total,
+             avg(amount) AS spend_avg, coalesce(avg(coupon_flag), 0) AS coupon_rate,
+             coalesce(sum(amount) FILTER (WHERE category IS NOT NULL), 0) AS tot,
+             {spend}
+      FROM {orders} WHERE order_date <= {s} GROUP BY user_id) a
+LEFT JOIN clean_users u USING (user_id)
+{label_join}"""
+
+
+MONTH_STARTS = [f"{y}-{m:02d}-01" for y, m in [(2024, i) for i in range(1, 13)] + [(2025, i) for i in range(1, 6)]]
+
+FT_COLUMNS = ("user_id, signup_date, last_date, churn_30d, freq_180, spend_total, spend_avg, coupon_rate, "
+              "recency_days, tenure_days, arpu, share_Accesorio, share_Cerveza, share_Destilado, share_Vino, "
+              "region_Norte, region_Sur, canal_Web, canal_WhatsApp")
+
+POINT_IN_TIME_FEATURES_SQL = f"""WITH {CLEAN_USERS_CTE},
+{clean_orders_cte('known_then', "ingested_at < TIMESTAMPTZ '2024-12-02 00:00:00+00'")},
+{clean_orders_cte('known_later', "ingested_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'")},
+f AS ({snapshot_features_sql('2024-12-01', 'known_then', 'known_later')})
+SELECT {FT_COLUMNS} FROM f"""
+
+MONTHLY_CTE = f"""{CLEAN_USERS_CTE},
+{clean_orders_cte('clean_orders')},
+monthly AS ({' UNION ALL '.join(snapshot_features_sql(s) for s in MONTH_STARTS)})"""
+
+MONTHLY_FEATURE_SNAPSHOTS_SQL = f"WITH {MONTHLY_CTE} SELECT snapshot_date, {FT_COLUMNS} FROM monthly"
+
+CHURN_RATE_BY_MONTH_SQL = f"""WITH {MONTHLY_CTE}
+SELECT snapshot_date, count(*) AS customers, count(*) FILTER (WHERE churn_30d = 1) AS churners,
+       count(*) FILTER (WHERE churn_30d = 1) / count(*) AS churn_rate, avg(recency_days) AS mean_recency_days,
+       bool_or(user_id = 1) AS walkin_included
+FROM monthly GROUP BY 1"""

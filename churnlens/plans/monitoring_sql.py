@@ -3,7 +3,8 @@
 Views are the raw tables under their own names.  Dates of timestamps are UTC.
 """
 
-from churnlens.plans.features_sql import CLEAN_ORDERS_CTE, FEATURE_TABLE_CTE
+from churnlens.plans.features_sql import (CLEAN_ORDERS_CTE, CLEAN_USERS_CTE, FEATURE_TABLE_CTE, clean_orders_cte,
+                                         snapshot_features_sql)
 
 UTC_DAY = "CAST(timezone('UTC', {c}) AS DATE)"
 
@@ -175,3 +176,193 @@ SELECT coalesce(r.order_month, o.order_month) AS order_month, coalesce(r.raw_row
        coalesce(o.quarantined_orders, 0) AS quarantined_orders, coalesce(o.orphan_orders, 0) AS orphan_orders,
        coalesce(o.nonpositive_orders, 0) AS nonpositive_orders, coalesce(o.late_orders, 0) AS late_orders
 FROM rowsm r FULL OUTER JOIN om o ON r.order_month IS NOT DISTINCT FROM o.order_month"""
+
+
+def bundle_scores_cte(snapshots: list[str], versions: str = "TRUE", label: bool = True) -> str:
+    """CTE ``bscores(version, snapshot_date, user_id, proba, threshold[, churn_30d])``.
+
+    Features are put in long form (name, value) and joined to each bundle's
+    (feature_cols, coefficients), so every bundle is scored with its own
+    columns and levels; names a customer lacks contribute 0.
+    """
+    parts = []
+    for s in snapshots:
+        d = f"DATE '{s}'"
+        lab = (f", CASE WHEN EXISTS (SELECT 1 FROM clean_orders r WHERE r.user_id = h.user_id AND r.order_date "
+               f"BETWEEN {d} AND {d} + 30) THEN 0 ELSE 1 END AS churn_30d") if label else ""
+        parts.append(f"""SELECT {d} AS snapshot_date, h.* {lab} FROM (
+  SELECT user_id, count(*)::DOUBLE AS freq_180, sum(amount) AS spend_total, avg(amount) AS spend_avg,
+         coalesce(avg(coupon_flag), 0)::DOUBLE AS coupon_rate, ({d} - max(order_date))::DOUBLE AS recency_days,
+         coalesce(sum(amount) FILTER (WHERE category IS NOT NULL), 0) AS tot
+  FROM clean_orders WHERE order_date <= {d} GROUP BY user_id) h""")
+    hist = " UNION ALL ".join(parts)
+    cat_parts = " UNION ALL ".join(
+        f"SELECT DATE '{s}' AS snapshot_date, user_id, category, sum(amount) AS sp FROM clean_orders "
+        f"WHERE order_date <= DATE '{s}' AND category IS NOT NULL GROUP BY 2, 3" for s in snapshots)
+    lab_col = ", h.churn_30d" if label else ""
+    return f"""{CLEAN_USERS_CTE},
+{clean_orders_cte('clean_orders')},
+hist AS ({hist}),
+base AS (
+  SELECT h.snapshot_date, h.user_id, h.tot{lab_col}, u.region, u.canal, h.freq_180, h.spend_total, h.spend_avg,
+         h.coupon_rate, h.recency_days,
+         CASE WHEN u.signup_date IS NULL THEN 0e0 ELSE greatest(h.snapshot_date - u.signup_date, 0)::DOUBLE END
+           AS tenure_days,
+         CASE WHEN u.signup_date IS NULL THEN 0e0
+              ELSE h.spend_total / (greatest(h.snapshot_date - u.signup_date, 0) / 30e0 + 1e-9) END AS arpu
+  FROM hist h LEFT JOIN clean_users u USING (user_id)),
+longf AS (
+  SELECT snapshot_date, user_id, name, value FROM (
+    SELECT snapshot_date, user_id, freq_180, spend_total, spend_avg, coupon_rate, recency_days, tenure_days, arpu
+    FROM base) UNPIVOT (value FOR name IN (freq_180, spend_total, spend_avg, coupon_rate, recency_days,
+                                          tenure_days, arpu))
+  UNION ALL
+  SELECT c.snapshot_date, c.user_id, 'share_' || c.category, c.sp / CASE WHEN b.tot = 0 THEN 1 ELSE b.tot END
+  FROM ({cat_parts}) c JOIN base b USING (snapshot_date, user_id)
+  UNION ALL SELECT snapshot_date, user_id, 'region_' || region, 1e0 FROM base WHERE region IS NOT NULL
+  UNION ALL SELECT snapshot_date, user_id, 'canal_' || canal, 1e0 FROM base WHERE canal IS NOT NULL),
+coef AS (SELECT version, intercept, threshold_top10, unnest(feature_cols) AS name, unnest(coefficients) AS w
+         FROM model_bundles WHERE {versions}),
+vers AS (SELECT DISTINCT version, intercept, threshold_top10 FROM coef),
+zsum AS (SELECT c.version, l.snapshot_date, l.user_id, sum(c.w * l.value) AS z
+         FROM longf l JOIN coef c USING (name) GROUP BY 1, 2, 3),
+bscores AS (
+  SELECT v.version, b.snapshot_date, b.user_id{', b.churn_30d' if label else ''},
+         1 / (1 + exp(-(v.intercept + coalesce(z.z, 0)))) AS proba, v.threshold_top10 AS threshold,
+         b.recency_days, b.spend_total, b.region, b.canal
+  FROM base b CROSS JOIN vers v
+  LEFT JOIN zsum z ON z.version = v.version AND z.snapshot_date = b.snapshot_date AND z.user_id = b.user_id)"""
+
+
+SCORE_CUSTOMER_BASE_SQL = f"""WITH {bundle_scores_cte(['2025-06-01'], "version = 'v3'", label=False)}
+SELECT user_id, proba AS proba_churn, proba >= threshold AS is_top10_risk, version AS model_version FROM bscores"""
+
+TOP_RISK_CUSTOMERS_SQL = f"""WITH {bundle_scores_cte(['2025-06-01'], "version = 'v3'", label=False)}
+SELECT user_id, row_number() OVER (ORDER BY proba DESC, user_id) AS risk_rank, proba AS proba_churn, region, canal,
+       recency_days::BIGINT AS recency_days, spend_total
+FROM bscores WHERE proba >= threshold"""
+
+
+def _quality_by(key: str) -> str:
+    return f"""
+{ranking_sql('bscores', [key], 'proba', 'churn_30d')},
+t AS (SELECT {key}, count(*) AS customers, count(*) FILTER (WHERE proba >= threshold) AS flagged,
+             count(*) FILTER (WHERE proba >= threshold AND churn_30d = 1) AS hits,
+             count(*) FILTER (WHERE churn_30d = 1) AS pos
+      FROM bscores GROUP BY 1)
+SELECT t.{key}, t.customers, m.roc_auc, m.average_precision, t.flagged,
+       CASE WHEN t.flagged > 0 THEN t.hits / t.flagged END AS precision_top10,
+       CASE WHEN t.pos > 0 THEN t.hits / t.pos END AS recall_top10
+FROM t JOIN metrics m USING ({key})"""
+
+
+BUNDLE_COMPARISON_SQL = f"WITH {bundle_scores_cte(['2025-05-01'])},{_quality_by('version')}"
+
+BACKTEST_MONTHS = ['2024-12-01', '2025-01-01', '2025-02-01', '2025-03-01', '2025-04-01', '2025-05-01']
+BACKTEST_BUNDLE_SQL = f"WITH {bundle_scores_cte(BACKTEST_MONTHS, "version = 'v1'")},{_quality_by('snapshot_date')}"
+
+LOAD_BUNDLE_SQL = """SELECT version, len(feature_cols)::INT AS n_features, threshold_top10, best_model_name,
+       len(coefficients) = len(feature_cols) AS consistent,
+       created_at = (SELECT max(created_at) FROM model_bundles) AS is_latest
+FROM model_bundles"""
+
+
+NUMERIC = ["freq_180", "spend_total", "spend_avg", "coupon_rate", "recency_days", "tenure_days", "arpu",
+           "share_Accesorio", "share_Cerveza", "share_Destilado", "share_Vino"]
+
+
+def _moments(src: str, features: list[str], by: str = "") -> str:
+    sel = f"{by}, " if by else ""
+    grp = f" GROUP BY {by}" if by else ""
+    return " UNION ALL ".join(
+        f"SELECT {sel}'{f}' AS feature, count(*) AS rows, avg({f}::DOUBLE) AS m, stddev_samp({f}::DOUBLE) AS sd "
+        f"FROM {src}{grp}" for f in features)
+
+
+def _drift_select(by: str = "") -> str:
+    sel = f"c.{by}, " if by else ""
+    return f"""SELECT {sel}c.feature, {'c.rows, ' if by else ''}b.m AS baseline_mean, b.sd AS baseline_sd,
+       c.m AS current_mean, c.sd AS current_sd,
+       CASE WHEN b.sd <> 0 THEN abs(c.m - b.m) / b.sd END AS mean_shift,
+       CASE WHEN b.sd <> 0 THEN c.sd / b.sd END AS sd_ratio,
+       coalesce(CASE WHEN b.sd <> 0 THEN abs(c.m - b.m) / b.sd END > 0.5, FALSE)
+         OR coalesce(CASE WHEN b.sd <> 0 THEN c.sd / b.sd END < 2e0 / 3 OR CASE WHEN b.sd <> 0 THEN c.sd / b.sd END > 1.5,
+                     FALSE) AS drifted
+FROM cur c JOIN base b USING (feature)"""
+
+
+DRIFT_CTE = FEATURE_TABLE_CTE + f""",
+curf AS ({snapshot_features_sql('2025-05-01', label_orders=None)})"""
+
+NUMERIC_DRIFT_SQL = f"""WITH {DRIFT_CTE},
+base AS ({_moments('ft', NUMERIC)}),
+cur AS ({_moments('curf', NUMERIC)})
+{_drift_select()}"""
+
+MIX_CTE = DRIFT_CTE + """,
+bc AS (SELECT u.region, u.canal FROM ft LEFT JOIN clean_users u USING (user_id)),
+cc AS (SELECT u.region, u.canal FROM curf LEFT JOIN clean_users u USING (user_id)),
+bm AS (SELECT 'region' AS column_name, region AS level, count(*) / sum(count(*)) OVER () AS share
+       FROM bc WHERE region IS NOT NULL GROUP BY 2
+       UNION ALL SELECT 'canal', canal, count(*) / sum(count(*)) OVER () FROM bc WHERE canal IS NOT NULL GROUP BY 2),
+cm AS (SELECT 'region' AS column_name, region AS level, count(*) / sum(count(*)) OVER () AS share
+       FROM cc WHERE region IS NOT NULL GROUP BY 2
+       UNION ALL SELECT 'canal', canal, count(*) / sum(count(*)) OVER () FROM cc WHERE canal IS NOT NULL GROUP BY 2),
+mix AS (SELECT coalesce(b.column_name, c.column_name) AS column_name, coalesce(b.level, c.level) AS level,
+               coalesce(b.share, 0) AS baseline_share, coalesce(c.share, 0) AS current_share,
+               b.share IS NULL AND c.share IS NOT NULL AS is_new
+        FROM bm b FULL OUTER JOIN cm c ON b.column_name = c.column_name AND b.level = c.level)"""
+
+CATEGORICAL_DRIFT_SQL = f"WITH {MIX_CTE} SELECT * FROM mix"
+
+DRIFT_REPORT_SQL = f"""WITH {MIX_CTE},
+base AS ({_moments('ft', NUMERIC)}),
+cur AS ({_moments('curf', NUMERIC)}),
+num AS ({_drift_select()})
+SELECT feature AS item, 'numeric' AS kind, mean_shift AS statistic, drifted, []::VARCHAR[] AS new_levels FROM num
+UNION ALL
+SELECT column_name, 'categorical', sum(abs(current_share - baseline_share)) / 2,
+       sum(abs(current_share - baseline_share)) / 2 > 0.1 OR bool_or(is_new),
+       coalesce(list_sort(list(level) FILTER (WHERE is_new)), []::VARCHAR[])
+FROM mix GROUP BY column_name"""
+
+LOGGED = ["freq_180", "spend_total", "recency_days", "tenure_days"]
+
+LIVE_INPUT_DRIFT_SQL = f"""WITH {FEATURE_TABLE_CTE},
+plog AS (SELECT DISTINCT *, date_trunc('month', {UTC_DAY.format(c='logged_at')})::DATE AS month FROM prediction_log),
+base AS ({_moments('ft', LOGGED)}),
+cur AS ({_moments('plog', LOGGED, 'month')})
+{_drift_select('month')}"""
+
+REPORT_CTE = f"""{OUTCOMES_CTE},
+o AS (SELECT date_trunc('month', {UTC_DAY.format(c='logged_at')})::DATE AS month, * FROM outcomes),
+{ranking_sql('o', ['month', 'model_version'], 'proba_churn', 'churned_30d')},
+c AS (SELECT month, model_version, count(*) AS predictions,
+             count(*) FILTER (WHERE churned_30d = 1) AS positives,
+             count(*) FILTER (WHERE riesgo = 'ALTO' AND churned_30d = 1) AS hits
+      FROM o GROUP BY 1, 2),
+rep AS (
+  SELECT c.month, c.model_version, c.predictions, m.average_precision,
+         CASE WHEN c.positives > 0 THEN c.hits / c.positives END AS recall_top10,
+         b.holdout_pr_auc, b.holdout_recall_top10,
+         m.average_precision / b.holdout_pr_auc AS pr_auc_ratio,
+         (CASE WHEN c.positives > 0 THEN c.hits / c.positives END) / b.holdout_recall_top10 AS recall_ratio,
+         b.created_at
+  FROM c JOIN metrics m ON c.month = m.month AND c.model_version = m.model_version
+  LEFT JOIN model_bundles b ON b.version = c.model_version)"""
+
+MODEL_PERFORMANCE_REPORT_SQL = f"""WITH {REPORT_CTE}
+SELECT month, model_version, predictions, average_precision, recall_top10, holdout_pr_auc, holdout_recall_top10,
+       pr_auc_ratio, recall_ratio FROM rep"""
+
+RETRAIN_SIGNALS_SQL = f"""WITH {REPORT_CTE},
+s AS (SELECT month, model_version,
+             (last_day(month) - {UTC_DAY.format(c='created_at')})::INT AS age_days,
+             coalesce(pr_auc_ratio < 0.9, FALSE) OR coalesce(recall_ratio < 0.9, FALSE) AS dropped
+      FROM rep),
+l AS (SELECT *, lag(month) OVER (PARTITION BY model_version ORDER BY month) AS pm,
+             lag(dropped) OVER (PARTITION BY model_version ORDER BY month) AS pd FROM s)
+SELECT month, model_version, age_days, age_days >= 90 AS stale,
+       dropped AND coalesce(pm = month - INTERVAL 1 MONTH AND pd, FALSE) AS sustained_drop,
+       age_days >= 90 OR (dropped AND coalesce(pm = month - INTERVAL 1 MONTH AND pd, FALSE)) AS retrain
+FROM l"""

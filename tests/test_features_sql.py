@@ -18,6 +18,8 @@ CASES = [
     ("tenure_arpu", ref.TENURE_ARPU_SQL),
     ("learn_dummy_levels", ref.LEARN_DUMMY_LEVELS_SQL),
     ("build_feature_table", ref.BUILD_FEATURE_TABLE_SQL),
+    ("point_in_time_features", ref.POINT_IN_TIME_FEATURES_SQL),
+    ("monthly_feature_snapshots", ref.MONTHLY_FEATURE_SNAPSHOTS_SQL),
 ]
 
 
@@ -25,3 +27,9 @@ CASES = [
 def test_matches_reference_sql(spark, sf_dir, duck, name, sql):
     got = getattr(jobs, name)(spark, sf_dir).collect()
     assert_same_rows(got, duck.execute(sql).fetchall())
+
+
+def test_churn_rate_by_month(spark, sf_dir, duck):
+    from churnlens.plans import quality
+    got = quality.churn_rate_by_month(spark, sf_dir).collect()
+    assert_same_rows(got, duck.execute(ref.CHURN_RATE_BY_MONTH_SQL).fetchall())

@@ -5,6 +5,7 @@ import pytest
 from churnlens.plans import monitoring as mjobs
 from churnlens.plans import monitoring_sql as ref
 from churnlens.plans import quality as qjobs
+from churnlens.plans import scoring as sjobs
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -20,6 +21,17 @@ CASES = [
     (qjobs.feature_table_validation, ref.FEATURE_TABLE_VALIDATION_SQL),
     (qjobs.churn_rate_by_segment, ref.CHURN_RATE_BY_SEGMENT_SQL),
     (qjobs.orders_quality_report, ref.ORDERS_QUALITY_REPORT_SQL),
+    (mjobs.numeric_drift, ref.NUMERIC_DRIFT_SQL),
+    (mjobs.categorical_drift, ref.CATEGORICAL_DRIFT_SQL),
+    (mjobs.drift_report, ref.DRIFT_REPORT_SQL),
+    (mjobs.live_input_drift, ref.LIVE_INPUT_DRIFT_SQL),
+    (mjobs.model_performance_report, ref.MODEL_PERFORMANCE_REPORT_SQL),
+    (mjobs.retrain_signals, ref.RETRAIN_SIGNALS_SQL),
+    (sjobs.score_customer_base, ref.SCORE_CUSTOMER_BASE_SQL),
+    (sjobs.top_risk_customers, ref.TOP_RISK_CUSTOMERS_SQL),
+    (sjobs.bundle_comparison, ref.BUNDLE_COMPARISON_SQL),
+    (sjobs.backtest_bundle, ref.BACKTEST_BUNDLE_SQL),
+    (sjobs.load_bundle, ref.LOAD_BUNDLE_SQL),
 ]
 
 
