@@ -37,7 +37,11 @@ def score_frame(scored: DataFrame, score_col: str = "proba", label_col: str = "l
               .groupBy(*by, F.col(score_col).alias("t"))
               .agg(F.sum(F.when(lab == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
                    F.sum(F.when(lab == 1, 0).otherwise(1)).cast("bigint").alias("neg")))
-    ranked = running_totals(counts, by, "t", ["pos", "neg"], descending=True, buckets=buckets)
+    # The counts feed several branches below; materialise them once instead of
+    # recomputing the scored input per branch.
+    counts = counts.checkpoint(eager=True)
+    ranked = running_totals(counts, by, "t", ["pos", "neg"], descending=True, buckets=buckets,
+                            materialize=False)
     totals = (counts.groupBy(*by) if by else counts.groupBy()).agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     joined = join_on_keys(ranked, totals, by)

@@ -33,14 +33,19 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 def running_totals(df: DataFrame, by: Sequence[str], order_col: str, value_cols: Sequence[str],
                    descending: bool = False, buckets: int = DEFAULT_BUCKETS,
-                   prefix: str = "cum_", tiebreak: Sequence[str] = ()) -> DataFrame:
+                   prefix: str = "cum_", tiebreak: Sequence[str] = (),
+                   materialize: bool = True) -> DataFrame:
     """Add inclusive running sums ``cum_<col>`` of ``value_cols``.
 
     Rows are accumulated in ``order_col`` order (descending when asked), then
     ``tiebreak`` order, restarting per group.  Without a tiebreak ``df`` must
-    hold one row per (``by``, ``order_col``).
+    hold one row per (``by``, ``order_col``).  ``df`` feeds several branches,
+    so it is checkpointed first unless ``materialize`` is off (for an input
+    that is already materialised).
     """
     by = list(by)
+    if materialize:
+        df = df.checkpoint(eager=True)
     o = F.col(order_col)
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = (df.groupBy(*by).agg(
@@ -75,8 +80,9 @@ def exact_quantile(df: DataFrame, value_col: str, q: float, by: Sequence[str] =
     """
     by = list(by)
     v = F.col(value_col)
-    counts = df.where(v.isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_totals(counts, by, "_v", ["_c"], buckets=buckets)
+    counts = (df.where(v.isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+              .checkpoint(eager=True))
+    ranked = running_totals(counts, by, "_v", ["_c"], buckets=buckets, materialize=False)
     sizes = counts.groupBy(*by).agg(F.sum("_c").alias("n")) if by else \
         counts.agg(F.sum("_c").alias("n"))
     h = F.lit(float(q)) * (F.col("n") - 1)

@@ -32,7 +32,7 @@ def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean purchase table, partitioned by order month, and the quarantine."""
     wh.build_clean_purchases(spark, data_dir)
-    return spark.read.parquet(wh.clean_purchases_path(spark, data_dir)).select(*ingest.PURCHASE_COLUMNS)
+    return wh.clean_purchases(spark, data_dir)
 
 
 def customer_aggregates(spark: SparkSession, data_dir: str, snapshot=TRAINING_SNAPSHOT) -> DataFrame:

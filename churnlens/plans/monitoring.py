@@ -56,7 +56,7 @@ def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per day; the day's rows replace that day in the report table."""
-    lines = _lines(spark, data_dir).checkpoint(eager=True)
+    lines = _lines(spark, data_dir)
     days = lines.select("day").distinct()
     pred = lines.where(F.col("endpoint").isin(list(svc.PREDICTION_ENDPOINTS)))
     avail = svc.availability(lines).select("day", "availability")
@@ -93,7 +93,7 @@ def attach_outcomes(spark: SparkSession, data_dir: str, data_end=DATA_END) -> Da
 
 
 def performance_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    outcomes = attach_outcomes(spark, data_dir).checkpoint(eager=True)
+    outcomes = attach_outcomes(spark, data_dir)
     return mon.performance_by_period(outcomes)
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.functions.dates import as_date
 from churnlens.operators import bundles as bd
@@ -53,10 +54,11 @@ def feature_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_feature_maps(spark: SparkSession, data_dir: str, version: str = SPARSE_VERSION) -> DataFrame:
     """Score every accepted sparse request; write answers and rejects."""
     b = served_bundle(spark, data_dir, version)
-    parsed = _parsed_maps(spark, data_dir, b).checkpoint(eager=True)
+    parsed = _parsed_maps(spark, data_dir, b).persist(StorageLevel.MEMORY_AND_DISK)
     out = f"{warehouse(spark, data_dir)}/sparse_scoring"
     sinks.replace_table(sc.feature_map_rejects(parsed), f"{out}/rejects")
     sinks.replace_table(sc.score_feature_maps(parsed, b), f"{out}/answers")
+    parsed.unpersist()
     return spark.read.parquet(f"{out}/answers")
 
 
@@ -109,7 +111,7 @@ def append_prediction_log(spark: SparkSession, scored: DataFrame, path: str) ->
 def score_records(spark: SparkSession, data_dir: str, version: str = TYPED_VERSION) -> DataFrame:
     """Score valid typed requests, write rejects and append the prediction log."""
     b = served_bundle(spark, data_dir, version)
-    parsed = _parsed_records(spark, data_dir, b).checkpoint(eager=True)
+    parsed = _parsed_records(spark, data_dir, b).persist(StorageLevel.MEMORY_AND_DISK)
     out = f"{warehouse(spark, data_dir)}/typed_scoring"
     sinks.replace_table(parsed.where(F.col("status") == "rejected")
                         .select("request_id", "received_at", "reason"), f"{out}/rejects")
@@ -118,6 +120,7 @@ def score_records(spark: SparkSession, data_dir: str, version: str = TYPED_VERSI
                             "model_version")
     sinks.replace_table(answers, f"{out}/answers")
     append_prediction_log(spark, scored, f"{out}/prediction_log")
+    parsed.unpersist()
     return spark.read.parquet(f"{out}/answers")
 
 
@@ -200,7 +203,6 @@ def score_with_bundles(spark: SparkSession, data_dir: str, snapshot, label: bool
 def bundle_comparison(spark: SparkSession, data_dir: str, snapshot=COMPARISON_SNAPSHOT) -> DataFrame:
     """Champion-challenger: every bundle scores the same labelled customers."""
     scored = score_with_bundles(spark, data_dir, snapshot, True, _bundle_rows(spark, data_dir))
-    scored = scored.checkpoint(eager=True)
     rank = metrics.ranking_metrics(scored, "proba", "churn_30d", by=["version"])
     top = metrics.top_risk_quality(scored, "proba", "churn_30d", F.col("threshold"), by=["version"])
     return rank.join(top, "version").select("version", "customers", "roc_auc", "average_precision",
@@ -217,7 +219,6 @@ def backtest_bundle(spark: SparkSession, data_dir: str, version: str = "v1",
     feats = fjobs.monthly_frame(spark, data_dir, snaps, category_levels=lv["category"],
                                 region_levels=lv["region"], canal_levels=lv["canal"])
     scored = feats.select("snapshot_date", "churn_30d", bd.linear_score(b, F.col).alias("proba"))
-    scored = scored.checkpoint(eager=True)
     rank = metrics.ranking_metrics(scored, "proba", "churn_30d", by=["snapshot_date"])
     top = metrics.top_risk_quality(scored, "proba", "churn_30d", F.lit(float(b["threshold_top10"])),
                                    by=["snapshot_date"])
@@ -225,5 +226,3 @@ def backtest_bundle(spark: SparkSession, data_dir: str, version: str = "v1",
                                                   "average_precision", "flagged", "precision_top10",
                                                   "recall_top10")
 
-
-__all__ = ["Window", "dt"]

@@ -68,12 +68,16 @@ def _fresh(spark: SparkSession, table: str, marker: str, raw_print: str) -> bool
     return sinks.table_exists(spark, table) and _read_text(spark, marker) == raw_print
 
 
+def ingest_root(spark: SparkSession, data_dir: str) -> str:
+    return f"{warehouse(spark, data_dir)}/purchases_ingest"
+
+
 def clean_purchases_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{warehouse(spark, data_dir)}/clean_purchases"
+    return f"{ingest_root(spark, data_dir)}/status=clean"
 
 
 def quarantine_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{warehouse(spark, data_dir)}/quarantined_purchases"
+    return f"{ingest_root(spark, data_dir)}/status=quarantined"
 
 
 def clean_users_path(spark: SparkSession, data_dir: str) -> str:
@@ -81,17 +85,18 @@ def clean_users_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def build_clean_purchases(spark: SparkSession, data_dir: str) -> None:
-    """Rebuild the clean purchase table and the quarantine from the raw export."""
+    """Rebuild the clean purchase table and the quarantine from the raw export.
+
+    One pass: the newest versions are written once, partitioned by status
+    (clean or quarantined) and order month; each status folder is a table.
+    """
     prepare(spark)
     raw = tables.read_purchases(spark, data_dir)
-    staged = ingest.stage_versions(ingest.newest_versions(raw))
-    staged = staged.checkpoint(eager=True)
-    clean = staged.where(F.col("reason").isNull()).drop("reason")
-    sinks.replace_table(clean, clean_purchases_path(spark, data_dir), ["order_month"])
-    quarantined = (staged.where(F.col("reason").isNotNull())
-                   .select("order_id", "reason", "ingested_at", "user_id", "order_date", "amount"))
-    sinks.replace_table(quarantined, quarantine_path(spark, data_dir))
-    _write_text(spark, clean_purchases_path(spark, data_dir) + "/_raw_fingerprint",
+    staged = ingest.stage_versions(ingest.newest_versions(raw)).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined")))
+    root = ingest_root(spark, data_dir)
+    sinks.replace_table(staged, root, ["status", "order_month"])
+    _write_text(spark, root + "/_raw_fingerprint",
                 fingerprint(spark, tables.table_path(data_dir, "purchases")))
 
 
@@ -106,11 +111,11 @@ def build_clean_users(spark: SparkSession, data_dir: str) -> None:
 def clean_purchases(spark: SparkSession, data_dir: str, until=None) -> DataFrame:
     """Clean purchases, optionally pruned to order months up to ``until``."""
     prepare(spark)
-    path = clean_purchases_path(spark, data_dir)
+    root = ingest_root(spark, data_dir)
     raw_print = fingerprint(spark, tables.table_path(data_dir, "purchases"))
-    if not _fresh(spark, path, path + "/_raw_fingerprint", raw_print):
+    if not _fresh(spark, root, root + "/_raw_fingerprint", raw_print):
         build_clean_purchases(spark, data_dir)
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(clean_purchases_path(spark, data_dir))
     if until is not None:
         u = as_date(until)
         df = df.where(F.col("order_month") <= F.lit(dt.date(u.year, u.month, 1)))
@@ -127,5 +132,12 @@ def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose newest version is invalid, with the reason."""
     clean_purchases(spark, data_dir)
-    return spark.read.parquet(quarantine_path(spark, data_dir))
+    cols = ["order_id", "reason", "ingested_at", "user_id", "order_date", "amount"]
+    path = quarantine_path(spark, data_dir)
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return spark.createDataFrame([], "order_id string, reason string, ingested_at timestamp, "
+                                         "user_id bigint, order_date date, amount double")
+    return spark.read.parquet(path).select(*cols)
