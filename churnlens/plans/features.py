@@ -107,9 +107,13 @@ def _manifest_path(spark, data_dir, s: dt.date) -> str:
     return f"{feature_table_path(spark, data_dir)}/_manifest_{s.isoformat()}.json"
 
 
+def _read_snapshot(spark, path: str, s: dt.date, columns) -> DataFrame:
+    """One snapshot partition read on its own: snapshots may differ in columns."""
+    return spark.read.parquet(f"{path}/snapshot_date={s.isoformat()}").select(*columns)
+
+
 def _read_feature_partition(spark, data_dir, s: dt.date, columns) -> DataFrame:
-    df = spark.read.parquet(feature_table_path(spark, data_dir))
-    return df.where(F.col("snapshot_date") == F.lit(s)).select(*columns)
+    return _read_snapshot(spark, feature_table_path(spark, data_dir), s, columns)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, snapshot=TRAINING_SNAPSHOT,
@@ -164,8 +168,12 @@ def point_in_time_features(spark: SparkSession, data_dir: str, snapshot=TRAINING
     raw = tables.read_purchases(spark, data_dir)
     feat_cut = dt.datetime.combine(s + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
     label_cut = dt.datetime.combine(s + dt.timedelta(days=days + 1), dt.time(0), tzinfo=dt.timezone.utc)
-    known_then = ingest.clean_orders(raw.where(F.col("ingested_at") < F.lit(feat_cut)))
-    known_later = ingest.clean_orders(raw.where(F.col("ingested_at") < F.lit(label_cut)))
+    # Each view is read by the level learning and the table itself; build it once.
+    known_then = ingest.clean_orders(raw.where(F.col("ingested_at") < F.lit(feat_cut))) \
+        .where(F.col("order_date") <= F.lit(s + dt.timedelta(days=days))).checkpoint(eager=True)
+    known_later = ingest.clean_orders(raw.where(F.col("ingested_at") < F.lit(label_cut))) \
+        .where(F.col("order_date").between(F.lit(s), F.lit(s + dt.timedelta(days=days)))) \
+        .select("user_id", "order_date").checkpoint(eager=True)
     users = wh.clean_users(spark, data_dir)
     hist = feat.history(known_then, s)
     cats = sorted(r[0] for r in hist.where(F.col("category").isNotNull())
@@ -178,7 +186,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str, snapshot=TRAINING
     out_cols = ["user_id", "signup_date", "last_date", "churn_30d"] + cols
     path = f"{warehouse(spark, data_dir)}/point_in_time_features"
     sinks.replace_partitions(table.select(*out_cols, "snapshot_date"), path, ["snapshot_date"])
-    return (spark.read.parquet(path).where(F.col("snapshot_date") == F.lit(s)).select(*out_cols))
+    return _read_snapshot(spark, path, s, out_cols)
 
 
 MONTHLY_COLUMNS = (["snapshot_date", "user_id", "signup_date", "last_date", "churn_30d"]

@@ -203,6 +203,8 @@ def score_with_bundles(spark: SparkSession, data_dir: str, snapshot, label: bool
 def bundle_comparison(spark: SparkSession, data_dir: str, snapshot=COMPARISON_SNAPSHOT) -> DataFrame:
     """Champion-challenger: every bundle scores the same labelled customers."""
     scored = score_with_bundles(spark, data_dir, snapshot, True, _bundle_rows(spark, data_dir))
+    # Both quality aggregates read the scored customers; compute them once.
+    scored = scored.checkpoint(eager=True)
     rank = metrics.ranking_metrics(scored, "proba", "churn_30d", by=["version"])
     top = metrics.top_risk_quality(scored, "proba", "churn_30d", F.col("threshold"), by=["version"])
     return rank.join(top, "version").select("version", "customers", "roc_auc", "average_precision",
@@ -219,6 +221,7 @@ def backtest_bundle(spark: SparkSession, data_dir: str, version: str = "v1",
     feats = fjobs.monthly_frame(spark, data_dir, snaps, category_levels=lv["category"],
                                 region_levels=lv["region"], canal_levels=lv["canal"])
     scored = feats.select("snapshot_date", "churn_30d", bd.linear_score(b, F.col).alias("proba"))
+    scored = scored.checkpoint(eager=True)
     rank = metrics.ranking_metrics(scored, "proba", "churn_30d", by=["snapshot_date"])
     top = metrics.top_risk_quality(scored, "proba", "churn_30d", F.lit(float(b["threshold_top10"])),
                                    by=["snapshot_date"])
