@@ -366,3 +366,9 @@ SELECT month, model_version, age_days, age_days >= 90 AS stale,
        dropped AND coalesce(pm = month - INTERVAL 1 MONTH AND pd, FALSE) AS sustained_drop,
        age_days >= 90 OR (dropped AND coalesce(pm = month - INTERVAL 1 MONTH AND pd, FALSE)) AS retrain
 FROM l"""
+
+
+STREAM_SERVICE_METRICS_SQL = f"""WITH {LINES_CTE}
+SELECT date_trunc('hour', timezone('UTC', ts)) AS window_start, endpoint, count(*) AS requests,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors, avg(latency_ms) AS mean_latency_ms
+FROM lines GROUP BY 1, 2"""
