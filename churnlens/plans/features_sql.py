@@ -213,3 +213,11 @@ SELECT snapshot_date, count(*) AS customers, count(*) FILTER (WHERE churn_30d =
        count(*) FILTER (WHERE churn_30d = 1) / count(*) AS churn_rate, avg(recency_days) AS mean_recency_days,
        bool_or(user_id = 1) AS walkin_included
 FROM monthly GROUP BY 1"""
+
+MODEL_FEATURES = ["freq_180", "spend_total", "spend_avg", "coupon_rate", "recency_days", "tenure_days", "arpu",
+                  "share_Accesorio", "share_Cerveza", "share_Destilado", "share_Vino", "region_Norte", "region_Sur",
+                  "canal_Web", "canal_WhatsApp"]
+
+FEATURE_SCALES_SQL = f"""WITH {FEATURE_TABLE_CTE},
+s AS ({' UNION ALL '.join(f"SELECT '{c}' AS feature, stddev_pop({c}::DOUBLE) AS std_pop FROM ft" for c in MODEL_FEATURES)})
+SELECT feature, std_pop, CASE WHEN std_pop = 0 THEN 1e0 ELSE std_pop END AS scale FROM s"""

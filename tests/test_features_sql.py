@@ -33,3 +33,9 @@ def test_churn_rate_by_month(spark, sf_dir, duck):
     from churnlens.plans import quality
     got = quality.churn_rate_by_month(spark, sf_dir).collect()
     assert_same_rows(got, duck.execute(ref.CHURN_RATE_BY_MONTH_SQL).fetchall())
+
+
+def test_feature_scales(spark, sf_dir, duck):
+    from churnlens.plans import training
+    got = training.feature_scales(spark, sf_dir).collect()
+    assert_same_rows(got, duck.execute(ref.FEATURE_SCALES_SQL).fetchall())
