@@ -110,3 +110,11 @@ def test_retries_answered_once(spark):
     df = _df(spark, [SPARSE[0]])
     twice = df.unionByName(df)
     assert sc.parse_feature_maps(twice, FEATURES).count() == 1
+
+
+def test_missing_bundle_version_fails_by_name(spark, sf_dir):
+    from churnlens.operators.bundles import BundleNotFound
+    from churnlens.plans import scoring
+    with pytest.raises(BundleNotFound, match="v9"):
+        scoring.load_bundle(spark, sf_dir, version="v9")
+    assert {r.version for r in scoring.load_bundle(spark, sf_dir, version="v1").collect()} >= {"v1"}
