@@ -100,12 +100,22 @@ def log_rows(scored: DataFrame) -> DataFrame:
 
 
 def append_prediction_log(spark: SparkSession, scored: DataFrame, path: str) -> None:
-    """Append one log row per scored request not logged before (rerun-safe)."""
-    new = log_rows(scored).withColumn("log_date", F.to_date("logged_at"))
+    """Append one log row per scored request not logged before (rerun-safe).
+
+    A request is logged on or after the day it was received, so only log
+    partitions from the batch's first receipt day are probed, with the
+    batch's request ids broadcast when their counted size allows.
+    """
+    new = log_rows(scored).withColumn("log_date", F.to_date("logged_at")).checkpoint(eager=True)
     existing = sinks.read_if_exists(spark, path)
     if existing is not None:
-        new = new.join(existing.select("request_id"), "request_id", "left_anti")
-    sinks.append_rows(new.checkpoint(eager=True), path, ["log_date"])
+        first_day = scored.agg(F.min(F.to_date("received_at"))).first()[0]
+        if first_day is not None:
+            existing = existing.where(F.col("log_date") >= F.lit(first_day))
+        keys = sinks.probe_keys(new.select("request_id").distinct())
+        logged = existing.select("request_id").join(keys, "request_id", "left_semi")
+        new = new.join(logged, "request_id", "left_anti")
+    sinks.append_rows(new, path, ["log_date"])
 
 
 def score_records(spark: SparkSession, data_dir: str, version: str = TYPED_VERSION) -> DataFrame:

@@ -18,6 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+# Largest key set a merge broadcasts to probe a stored table (about 50 MB of keys).
+BROADCAST_KEYS_MAX = 1_000_000
+
+
+def probe_keys(keys: DataFrame, max_rows: int = BROADCAST_KEYS_MAX) -> DataFrame:
+    """``keys`` ready to probe a large table: broadcast when its counted size
+    is within ``max_rows``, else left to a shuffle join."""
+    keys = keys.checkpoint(eager=True)
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -84,6 +95,7 @@ def merge_newest(spark: SparkSession, batch: DataFrame, path: str, key: Sequence
         return
 
     stored = stored.select(*cols)
+    touched_keys = probe_keys(touched_keys)
     stored_touched = stored.join(touched_keys, key, "left_semi")
     candidates = candidates.unionByName(stored_touched.withColumn("_from_batch", F.lit(False)))
     merged = _newest(candidates, key, version_col)
