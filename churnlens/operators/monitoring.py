@@ -122,3 +122,19 @@ def retrain_signals(report: DataFrame, bundles: DataFrame, stale_days: int = 90,
     out = staged.select("month", "model_version", "age_days", (F.col("age_days") >= stale_days).alias("stale"),
                         sustained.alias("sustained_drop"))
     return out.withColumn("retrain", F.col("stale") | F.col("sustained_drop"))
+
+
+def calibration_bands(outcomes: DataFrame, bands: int = 10, by: Sequence[str] = ("model_version",)) -> DataFrame:
+    """Predicted versus observed churn per equal-width probability band.
+
+    Band b holds probabilities in [b / bands, (b + 1) / bands); a probability
+    of exactly 1 falls in the last band.  A calibrated model has
+    ``mean_proba`` close to ``observed_rate`` in every band.
+    """
+    p = F.col("proba_churn")
+    band = F.least(F.floor(p * bands), F.lit(bands - 1)).cast("int")
+    return (outcomes.where(p.isNotNull()).groupBy(*by, band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("predictions"), F.avg(p).alias("mean_proba"),
+                 F.avg(F.col("churned_30d").cast("double")).alias("observed_rate"))
+            .withColumn("band_low", F.col("band") / F.lit(float(bands)))
+            .withColumn("gap", F.col("observed_rate") - F.col("mean_proba")))

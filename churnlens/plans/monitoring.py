@@ -113,6 +113,13 @@ def model_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).drop("report_month")
 
 
+def calibration_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per served version and tenth of the probability range: predictions, mean
+    predicted probability and observed churn rate of the logged predictions."""
+    return mon.calibration_bands(attach_outcomes(spark, data_dir)).select(
+        "model_version", "band", "band_low", "predictions", "mean_proba", "observed_rate", "gap")
+
+
 def retrain_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     report = model_performance_report(spark, data_dir)
     return mon.retrain_signals(report, tables.read_model_bundles(spark, data_dir))

@@ -372,3 +372,11 @@ STREAM_SERVICE_METRICS_SQL = f"""WITH {LINES_CTE}
 SELECT date_trunc('hour', timezone('UTC', ts)) AS window_start, endpoint, count(*) AS requests,
        count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors, avg(latency_ms) AS mean_latency_ms
 FROM lines GROUP BY 1, 2"""
+
+
+CALIBRATION_BY_BAND_SQL = f"""WITH {OUTCOMES_CTE},
+b AS (SELECT model_version, least(floor(proba_churn * 10), 9)::INT AS band, proba_churn, churned_30d
+      FROM outcomes WHERE proba_churn IS NOT NULL)
+SELECT model_version, band, band / 10e0 AS band_low, count(*) AS predictions, avg(proba_churn) AS mean_proba,
+       avg(churned_30d::DOUBLE) AS observed_rate, avg(churned_30d::DOUBLE) - avg(proba_churn) AS gap
+FROM b GROUP BY 1, 2"""

@@ -26,6 +26,14 @@ def merge_purchases(spark: SparkSession, raw_batch: DataFrame, clean_path: str,
     staged = ingest.stage_versions(raw_batch).checkpoint(eager=True)
     clean_cols = ingest.PURCHASE_COLUMNS + ["order_month"]
     ingest_month = F.trunc(F.to_date("ingested_at"), "month").alias("ingest_month")
+    if not sinks.table_exists(spark, clean_path) and not sinks.table_exists(spark, quarantine_path):
+        # First batch: one newest-version pass feeds both tables.
+        newest = ingest.stage_versions(ingest.newest_versions(raw_batch)).checkpoint(eager=True)
+        sinks.replace_table(newest.where(F.col("reason").isNull()).select(*clean_cols), clean_path, ["order_month"])
+        sinks.replace_table(newest.where(F.col("reason").isNotNull())
+                            .select(*ingest.PURCHASE_COLUMNS, "reason", ingest_month), quarantine_path,
+                            ["ingest_month"])
+        return
     stored_q = sinks.read_if_exists(spark, quarantine_path)
     q_as_clean = (stored_q.select(*ingest.PURCHASE_COLUMNS, F.trunc("order_date", "month").alias("order_month"))
                   if stored_q is not None else None)

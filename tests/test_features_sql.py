@@ -39,3 +39,9 @@ def test_feature_scales(spark, sf_dir, duck):
     from churnlens.plans import training
     got = training.feature_scales(spark, sf_dir).collect()
     assert_same_rows(got, duck.execute(ref.FEATURE_SCALES_SQL).fetchall())
+
+
+def test_stream_ingest_equals_ingest_sql(spark, sf_dir, duck):
+    from churnlens.streaming import orders
+    got = orders.stream_ingest_orders(spark, sf_dir).collect()
+    assert_same_rows(got, duck.execute(ref.INGEST_ORDERS_SQL).fetchall())

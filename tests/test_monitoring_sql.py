@@ -27,6 +27,7 @@ CASES = [
     (mjobs.live_input_drift, ref.LIVE_INPUT_DRIFT_SQL),
     (mjobs.model_performance_report, ref.MODEL_PERFORMANCE_REPORT_SQL),
     (mjobs.retrain_signals, ref.RETRAIN_SIGNALS_SQL),
+    (mjobs.calibration_by_band, ref.CALIBRATION_BY_BAND_SQL),
     (sjobs.score_customer_base, ref.SCORE_CUSTOMER_BASE_SQL),
     (sjobs.top_risk_customers, ref.TOP_RISK_CUSTOMERS_SQL),
     (sjobs.bundle_comparison, ref.BUNDLE_COMPARISON_SQL),
