@@ -24,9 +24,6 @@ def object_map(variant: Column, path: str = "$") -> Column:
     return F.try_variant_get(variant, path, "map<string,string>")
 
 
-def as_number(text: Column) -> Column:
-    return text.try_cast("double")
-
 
 def is_finite_number(text: Column) -> Column:
     x = text.try_cast("double")

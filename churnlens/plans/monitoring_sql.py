@@ -70,11 +70,12 @@ def ranking_sql(scored: str, keys: list[str], score: str, label: str) -> str:
     g = ", ".join(keys)
     gsel = (g + ", ") if keys else ""
     part = f"PARTITION BY {g}" if keys else ""
+    ties = f"PARTITION BY {gsel}{score}"  # rows sharing a score, for mid-ranks
     join_on = " AND ".join(f"a.{k} IS NOT DISTINCT FROM t.{k}" for k in keys) or "TRUE"
     return f"""
 ranked AS (
   SELECT {gsel}{score} AS s, {label} AS y,
-         rank() OVER ({part} ORDER BY {score}) + (count(*) OVER ({part.replace('PARTITION BY', 'PARTITION BY') if keys else ''}{', ' if keys else 'PARTITION BY '}{score}) - 1) / 2.0 AS r
+         rank() OVER ({part} ORDER BY {score}) + (count(*) OVER ({ties}) - 1) / 2.0 AS r
   FROM {scored}),
 auc AS (
   SELECT {gsel}count(*) FILTER (WHERE y = 1) AS P, count(*) FILTER (WHERE y = 0) AS N,

@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.functions.dates import as_date
 from churnlens.operators import metrics, models, sampling
-from churnlens.operators.features import BASE_FEATURES
 from churnlens.plans import features as fjobs
 from churnlens.plans import warehouse as wh
 from churnlens.session import warehouse
-from churnlens.sources import sinks
 
 SEED = 42
 TEST_SIZE = 0.25
@@ -184,5 +182,3 @@ def load_trained_bundle(spark: SparkSession, data_dir: str, version: str):
     manifest = json.loads(spark.read.text(f"{root}/manifest").first()[0])
     return manifest, models.CalibratedModel.load(spark, f"{root}/model")
 
-
-__all__ = ["BASE_FEATURES", "sinks"]

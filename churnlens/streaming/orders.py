@@ -67,5 +67,3 @@ def stream_ingest_orders(spark: SparkSession, data_dir: str, max_files_per_trigg
         return query
     return read_clean(spark, clean_path)
 
-
-__all__ = ["sinks"]
