@@ -1,4 +1,7 @@
-"""Point-in-time features on a small hand-built table with odd rows."""
+"""Point-in-time features on a small hand-built table with odd rows.
+
+The customers and orders below are made up for the test.
+"""
 
 import datetime as dt
 
