@@ -45,9 +45,16 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rebalance by the partition columns: each partition value is written by
+    a few evenly sized tasks (adaptive execution splits large ones and
+    coalesces small ones) instead of one small file per task and value."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -55,12 +62,12 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions present in ``df``; leave the others untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("append")
+    writer = _balanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
