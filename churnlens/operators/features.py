@@ -180,6 +180,12 @@ def snapshot_features(orders: DataFrame, users: DataFrame, snapshots: Sequence,
     cats = list(category_levels)
     if len(snaps) == 1 and label_orders is None:
         base = _single_snapshot(orders, snaps[0], horizon_days, cats, label, label_includes_snapshot)
+    elif len(snaps) == 1:
+        base = _single_snapshot(orders, snaps[0], horizon_days, cats, False, label_includes_snapshot)
+        if label:
+            reb = rebuyers(label_orders, snaps[0], horizon_days, label_includes_snapshot) \
+                .withColumn("rebuy", F.lit(True))
+            base = base.join(reb, "user_id", "left").withColumn("rebuy", F.coalesce("rebuy", F.lit(False)))
     else:
         base = _many_snapshots(orders, snaps, horizon_days, cats, label, label_includes_snapshot,
                                label_orders)
