@@ -25,19 +25,28 @@ def hourly_metrics(lines: DataFrame) -> DataFrame:
         F.avg("latency_ms").alias("mean_latency_ms")).withColumn("day", F.to_date("window_start"))
 
 
+def merge_service_batch(spark: SparkSession, batch: DataFrame, lines_path: str, metrics_path: str) -> None:
+    """Merge one batch of log lines and refresh the hourly figures of its days."""
+    staged = batch.withColumn("day", F.to_date("ts")).checkpoint(eager=True)
+    sinks.merge_newest(spark, staged, lines_path, ["event_id"], "ts", "day")
+    days = [r[0] for r in staged.select("day").distinct().collect()]
+    touched = spark.read.parquet(lines_path).where(F.col("day").isin(days))
+    sinks.replace_partitions(hourly_metrics(touched.drop("day")).checkpoint(eager=True), metrics_path, ["day"])
+
+
+def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
+    return spark.read.parquet(metrics_path).select("window_start", "endpoint", "requests", "server_errors",
+                                                   "mean_latency_ms")
+
+
 def stream_service_metrics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     prepare(spark)
     root = f"{warehouse(spark, data_dir)}/stream_service_metrics"
     lines_path, metrics_path = f"{root}/lines", f"{root}/hourly"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.withColumn("day", F.to_date("ts")).checkpoint(eager=True)
-        sinks.merge_newest(spark, staged, lines_path, ["event_id"], "ts", "day")
-        days = [r[0] for r in staged.select("day").distinct().collect()]
-        touched = spark.read.parquet(lines_path).where(F.col("day").isin(days))
-        sinks.replace_partitions(hourly_metrics(touched.drop("day")).checkpoint(eager=True), metrics_path, ["day"])
+        merge_service_batch(spark, batch, lines_path, metrics_path)
 
     drain(tables.read_stream(spark, data_dir, "service_log", max_files_per_trigger), handle,
           f"{root}/_checkpoint")
-    return spark.read.parquet(metrics_path).select("window_start", "endpoint", "requests", "server_errors",
-                                                   "mean_latency_ms")
+    return read_metrics(spark, metrics_path)

@@ -35,3 +35,40 @@ def test_stream_restart_adds_nothing(spark, sf_dir):
     n1 = a.count()
     b = orders.stream_ingest_orders(spark, sf_dir)
     assert b.count() == n1 == b.select("order_id").distinct().count()
+
+
+def _split(df, n):
+    """The rows of ``df`` cut into ``n`` batches by a hash of the whole row."""
+    h = F.abs(F.xxhash64(*df.columns)) % n
+    return [df.where(h == i) for i in range(n)]
+
+
+def test_service_metrics_do_not_depend_on_batches(spark, sf_dir, tmp_path):
+    from churnlens.sources import tables
+    from churnlens.streaming import service
+    log = tables.read_service_log(spark, sf_dir)
+    results = []
+    for n in (1, 3):
+        root = tmp_path / f"svc{n}"
+        for part in _split(log, n):
+            service.merge_service_batch(spark, part, str(root / "lines"), str(root / "hourly"))
+        service.merge_service_batch(spark, _split(log, n)[0], str(root / "lines"), str(root / "hourly"))
+        results.append(service.read_metrics(spark, str(root / "hourly")).collect())
+    from tests.compare import assert_same_rows
+    assert_same_rows(results[0], results[1])
+
+
+def test_sparse_answers_do_not_depend_on_batches(spark, sf_dir, tmp_path):
+    from churnlens.plans import scoring as sjobs
+    from churnlens.sources import tables
+    from churnlens.streaming import scoring
+    bundle = sjobs.served_bundle(spark, sf_dir, "v1")
+    req = tables.read_feature_requests(spark, sf_dir)
+    out = []
+    for n in (1, 4):
+        root = str(tmp_path / f"sp{n}")
+        for part in _split(req, n):
+            scoring.merge_sparse_batch(spark, part, bundle, root)
+        rows = spark.read.parquet(root + "/answers").select(*scoring.SPARSE_ANSWER_COLUMNS).collect()
+        out.append({tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows})
+    assert out[0] == out[1] and len(out[0]) > 0
