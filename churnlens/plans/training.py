@@ -14,6 +14,7 @@ from churnlens.operators import metrics, models, sampling
 from churnlens.plans import features as fjobs
 from churnlens.plans import warehouse as wh
 from churnlens.session import warehouse
+from churnlens.sources import sinks
 
 SEED = 42
 TEST_SIZE = 0.25
@@ -160,8 +161,10 @@ def train_churn_model(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAININ
     spark.createDataFrame([(json.dumps(bundle_manifest),)], "manifest string").coalesce(1) \
         .write.mode("errorifexists").text(f"{root}/manifest")
     reports = f"{warehouse(spark, data_dir)}/training_reports/version={version}"
-    win.select("user_id", "proba_churn", F.col("churn_30d").alias("y_true"), F.lit(version).alias("version")) \
-        .write.mode("errorifexists").parquet(f"{reports}/scored_holdout")
+    holdout = win.select("user_id", "proba_churn", F.col("churn_30d").alias("y_true"),
+                         F.lit(version).alias("version"))
+    holdout.write.mode("errorifexists").parquet(f"{reports}/scored_holdout")
+    sinks.write_csv(holdout, f"{reports}/scored_holdout_csv")
     metrics.pr_curve(win, "proba_churn", "churn_30d").write.mode("errorifexists").parquet(f"{reports}/pr_curve")
     flagged = win.withColumn("pred", (F.col("proba_churn") >= F.lit(th)).cast("int"))
     metrics.classification_report(flagged, "churn_30d", "pred").write.mode("errorifexists") \

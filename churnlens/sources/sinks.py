@@ -66,6 +66,11 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
        .partitionBy(*partition_by).parquet(path))
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Replace a headed CSV export (one file per task; no index column)."""
+    df.write.mode("overwrite").option("header", True).csv(path)
+
+
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer = _balanced(df, partition_by).write.mode("append")
     if partition_by:

@@ -72,3 +72,13 @@ def test_sparse_answers_do_not_depend_on_batches(spark, sf_dir, tmp_path):
         rows = spark.read.parquet(root + "/answers").select(*scoring.SPARSE_ANSWER_COLUMNS).collect()
         out.append({tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows})
     assert out[0] == out[1] and len(out[0]) > 0
+
+
+def test_csv_export_round_trips(spark, tmp_path):
+    from churnlens.sources import sinks
+    rows = [(1, 0.25, 1), (2, 0.125, 0), (3, None, 1)]
+    df = spark.createDataFrame(rows, "user_id long, proba_churn double, y_true int")
+    path = str(tmp_path / "scores")
+    sinks.write_csv(df, path)
+    back = spark.read.schema("user_id long, proba_churn double, y_true int").option("header", True).csv(path)
+    assert sorted(back.collect(), key=lambda r: r.user_id) == sorted(df.collect(), key=lambda r: r.user_id)
