@@ -29,7 +29,7 @@ def _div(a: Column, b: Column) -> Column:
 
 
 def score_frame(scored: DataFrame, score_col: str = "proba", label_col: str = "label",
-                by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                by: Sequence[str] = (), buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Per (group, distinct score): pos, neg, tp, fp, P and N."""
     by = list(by)
     lab = F.col(label_col)
@@ -49,7 +49,7 @@ def score_frame(scored: DataFrame, score_col: str = "proba", label_col: str = "l
 
 
 def ranking_metrics(scored: DataFrame, score_col: str = "proba", label_col: str = "label",
-                    by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    by: Sequence[str] = (), buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """ROC-AUC, average precision, positives and negatives per group.
 
     A metric is NULL when it is undefined (no positives, or no negatives for

@@ -17,7 +17,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = None
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 1_024
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,7 +34,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order_col: str, value_cols: Sequence[str],
-                   descending: bool = False, buckets: int = DEFAULT_BUCKETS,
+                   descending: bool = False, buckets: int | None = DEFAULT_BUCKETS,
                    prefix: str = "cum_", tiebreak: Sequence[str] = (),
                    materialize: bool = True) -> DataFrame:
     """Add inclusive running sums ``cum_<col>`` of ``value_cols``.
@@ -41,12 +43,23 @@ def running_totals(df: DataFrame, by: Sequence[str], order_col: str, value_cols:
     ``tiebreak`` order, restarting per group.  Without a tiebreak ``df`` must
     hold one row per (``by``, ``order_col``).  ``df`` feeds several branches,
     so it is checkpointed first unless ``materialize`` is off (for an input
-    that is already materialised).
+    that is already materialised).  Without ``buckets`` the largest group
+    decides: about ``ROWS_PER_BUCKET`` rows per bucket, at most
+    ``MAX_BUCKETS``; a single bucket needs no bounds or offsets.
     """
     by = list(by)
     if materialize:
         df = df.checkpoint(eager=True)
+    if buckets is None:
+        sizes = df.groupBy(*by).count() if by else df.groupBy().count()
+        largest = sizes.agg(F.max("count")).first()[0] or 0
+        buckets = max(1, min(MAX_BUCKETS, -(-largest // ROWS_PER_BUCKET)))
     o = F.col(order_col)
+    order = [o.desc() if descending else o.asc()] + [F.col(c) for c in tiebreak]
+    if buckets == 1:
+        whole = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(*order) \
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.select(*df.columns, *[F.sum(c).over(whole).alias(f"{prefix}{c}") for c in value_cols])
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = (df.groupBy(*by).agg(
         F.percentile_approx(o, fractions, 10 * buckets).alias("_bounds")) if by else
@@ -64,7 +77,6 @@ def running_totals(df: DataFrame, by: Sequence[str], order_col: str, value_cols:
           .alias(f"_o_{c}") for c in value_cols])
 
     withoff = join_on_keys(keyed, offsets, [*by, "_bucket"], "left")
-    order = [o.desc() if descending else o.asc()] + [F.col(c) for c in tiebreak]
     inner = Window.partitionBy(*by, "_bucket").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return withoff.select(
@@ -73,7 +85,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order_col: str, value_cols:
 
 
 def exact_quantile(df: DataFrame, value_col: str, q: float, by: Sequence[str] = (),
-                   buckets: int = DEFAULT_BUCKETS, out_col: str = "quantile") -> DataFrame:
+                   buckets: int | None = DEFAULT_BUCKETS, out_col: str = "quantile") -> DataFrame:
     """Exact linearly interpolated quantile of non-null ``value_col`` per group.
 
     Returns one row per group with ``out_col`` and ``n`` (values counted).

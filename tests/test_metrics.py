@@ -93,3 +93,17 @@ def test_running_totals_are_exact_across_buckets(spark):
     assert sorted((r.v, r.cum_c) for r in rows) == [(i, i + 1) for i in range(1000)]
     rows = running_totals(df, [], "v", ["c"], descending=True, buckets=9).collect()
     assert sorted((r.v, r.cum_c) for r in rows) == [(i, 1000 - i) for i in range(1000)]
+
+
+def test_auto_bucket_count_splits_large_groups(spark, monkeypatch):
+    from churnlens.operators import ranking
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 50)
+    rnd = random.Random(11)
+    rows = [(g, round(rnd.random(), 3), rnd.randint(0, 1)) for g in ("x", "y") for _ in range(400)]
+    df = spark.createDataFrame(rows, "g string, proba double, label int")
+    got = {r.g: r for r in metrics.ranking_metrics(df, by=["g"]).collect()}
+    for g in ("x", "y"):
+        s = [r[1] for r in rows if r[0] == g]
+        y = [r[2] for r in rows if r[0] == g]
+        assert got[g].roc_auc == pytest.approx(_brute_auc(s, y), rel=1e-12)
+        assert got[g].average_precision == pytest.approx(_brute_ap(s, y), rel=1e-12)
