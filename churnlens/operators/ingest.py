@@ -18,11 +18,16 @@ PURCHASE_COLUMNS = ["user_id", "order_id", "order_date", "amount", "category",
 
 
 def clean_users(users: DataFrame) -> DataFrame:
-    """One row per customer with region and canal in level form."""
-    return (users.select("user_id", "signup_date", "region", "canal").distinct()
-            .select("user_id", "signup_date",
-                    level_form("region", REGION_LEVELS).alias("region"),
-                    level_form("canal", CANAL_LEVELS).alias("canal")))
+    """One row per customer with region and canal in level form.
+
+    Copies of a customer are identical; the greatest row is kept, so the
+    table has one row per ``user_id`` even if an export breaks that promise.
+    """
+    one = (users.where(F.col("user_id").isNotNull()).groupBy("user_id")
+           .agg(F.max(F.struct("signup_date", "region", "canal")).alias("_u")))
+    return one.select("user_id", F.col("_u.signup_date").alias("signup_date"),
+                      level_form(F.col("_u.region"), REGION_LEVELS).alias("region"),
+                      level_form(F.col("_u.canal"), CANAL_LEVELS).alias("canal"))
 
 
 def newest_versions(purchases: DataFrame) -> DataFrame:
