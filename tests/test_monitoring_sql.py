@@ -40,3 +40,19 @@ CASES = [
 def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
     got = job(spark, sf_dir).collect()
     assert_same_rows(got, duck.execute(sql).fetchall())
+
+
+def test_latency_p95_approx_rank_error(spark, sf_dir, duck):
+    import math
+    got = {(r.hour, r.endpoint): r for r in mjobs.latency_p95_approx(spark, sf_dir).collect()}
+    rows = duck.execute("""
+        SELECT date_trunc('hour', timezone('UTC', ts)) AS hour, endpoint, list(latency_ms) AS v
+        FROM (SELECT DISTINCT * FROM service_log)
+        WHERE endpoint IN ('/predict', '/predict_churn') AND latency_ms IS NOT NULL GROUP BY 1, 2""").fetchall()
+    assert len(rows) == len(got)
+    for hour, endpoint, vals in rows:
+        r = got[(hour, endpoint)]
+        m = len(vals)
+        assert r.requests == m and r.p95_latency_ms in vals
+        assert sum(v < r.p95_latency_ms for v in vals) <= math.ceil(0.96 * m)
+        assert sum(v <= r.p95_latency_ms for v in vals) >= math.floor(0.94 * m)
