@@ -47,7 +47,9 @@ TYPED_ANSWER_COLUMNS = ["request_id", "user_id", "proba_churn", "riesgo", "thres
 
 
 def stream_score_feature_maps(spark: SparkSession, data_dir: str, version: str = sjobs.SPARSE_VERSION,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None, continuous: bool = False):
+    """Answer sparse requests as their files arrive; with ``continuous`` the
+    running query is returned, else the answers once all input is consumed."""
     prepare(spark)
     bundle = sjobs.served_bundle(spark, data_dir, version)
     root = f"{warehouse(spark, data_dir)}/stream_sparse_scoring"
@@ -55,13 +57,17 @@ def stream_score_feature_maps(spark: SparkSession, data_dir: str, version: str =
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_sparse_batch(spark, batch, bundle, root)
 
-    drain(tables.read_stream(spark, data_dir, "feature_requests", max_files_per_trigger), handle,
-          f"{root}/_checkpoint")
+    query = drain(tables.read_stream(spark, data_dir, "feature_requests", max_files_per_trigger), handle,
+                  f"{root}/_checkpoint", continuous=continuous)
+    if continuous:
+        return query
     return spark.read.parquet(f"{root}/answers").select(*SPARSE_ANSWER_COLUMNS)
 
 
 def stream_score_records(spark: SparkSession, data_dir: str, version: str = sjobs.TYPED_VERSION,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, continuous: bool = False):
+    """Answer typed requests as their files arrive and log each answer once;
+    with ``continuous`` the running query is returned."""
     prepare(spark)
     bundle = sjobs.served_bundle(spark, data_dir, version)
     root = f"{warehouse(spark, data_dir)}/stream_typed_scoring"
@@ -69,6 +75,8 @@ def stream_score_records(spark: SparkSession, data_dir: str, version: str = sjob
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_typed_batch(spark, batch, bundle, root)
 
-    drain(tables.read_stream(spark, data_dir, "record_requests", max_files_per_trigger), handle,
-          f"{root}/_checkpoint")
+    query = drain(tables.read_stream(spark, data_dir, "record_requests", max_files_per_trigger), handle,
+                  f"{root}/_checkpoint", continuous=continuous)
+    if continuous:
+        return query
     return spark.read.parquet(f"{root}/answers").select(*TYPED_ANSWER_COLUMNS)

@@ -39,7 +39,10 @@ def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
                                                    "mean_latency_ms")
 
 
-def stream_service_metrics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_service_metrics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                           continuous: bool = False):
+    """Hourly figures per endpoint from the service-log files as they arrive;
+    with ``continuous`` the running query is returned."""
     prepare(spark)
     root = f"{warehouse(spark, data_dir)}/stream_service_metrics"
     lines_path, metrics_path = f"{root}/lines", f"{root}/hourly"
@@ -47,6 +50,8 @@ def stream_service_metrics(spark: SparkSession, data_dir: str, max_files_per_tri
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_service_batch(spark, batch, lines_path, metrics_path)
 
-    drain(tables.read_stream(spark, data_dir, "service_log", max_files_per_trigger), handle,
-          f"{root}/_checkpoint")
+    query = drain(tables.read_stream(spark, data_dir, "service_log", max_files_per_trigger), handle,
+                  f"{root}/_checkpoint", continuous=continuous)
+    if continuous:
+        return query
     return read_metrics(spark, metrics_path)
