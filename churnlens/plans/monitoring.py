@@ -88,8 +88,17 @@ def _dedup_log(spark, data_dir) -> DataFrame:
 
 
 def attach_outcomes(spark: SparkSession, data_dir: str, data_end=DATA_END) -> DataFrame:
-    orders = wh.clean_purchases(spark, data_dir, until=data_end)
-    return mon.attach_outcomes(_dedup_log(spark, data_dir), orders, data_end)
+    """Logged predictions with their real 30-day outcome.
+
+    Only purchases from the first prediction day on can decide an outcome, so
+    the clean purchases are pruned to those months.
+    """
+    log = _dedup_log(spark, data_dir)
+    first = log.agg(F.min(F.to_date("logged_at"))).first()[0]
+    orders = wh.clean_purchases(spark, data_dir, until=data_end, since=first)
+    if first is not None:
+        orders = orders.where(F.col("order_date") >= F.lit(first))
+    return mon.attach_outcomes(log, orders, data_end)
 
 
 def performance_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,8 +108,8 @@ def build_clean_users(spark: SparkSession, data_dir: str) -> None:
                 fingerprint(spark, tables.table_path(data_dir, "users")))
 
 
-def clean_purchases(spark: SparkSession, data_dir: str, until=None) -> DataFrame:
-    """Clean purchases, optionally pruned to order months up to ``until``."""
+def clean_purchases(spark: SparkSession, data_dir: str, until=None, since=None) -> DataFrame:
+    """Clean purchases, optionally pruned to order months from ``since`` to ``until``."""
     prepare(spark)
     root = ingest_root(spark, data_dir)
     raw_print = fingerprint(spark, tables.table_path(data_dir, "purchases"))
@@ -119,6 +119,9 @@ def clean_purchases(spark: SparkSession, data_dir: str, until=None) -> DataFrame
     if until is not None:
         u = as_date(until)
         df = df.where(F.col("order_month") <= F.lit(dt.date(u.year, u.month, 1)))
+    if since is not None:
+        s = as_date(since)
+        df = df.where(F.col("order_month") >= F.lit(dt.date(s.year, s.month, 1)))
     return df.select(*ingest.PURCHASE_COLUMNS)
 
 
