@@ -81,7 +81,9 @@ class Passages:
         halves[half] = np.add.reduceat(self.fold_and_count[ids[places]], starts)
         windows, telling = np.split(halves[:-1] + halves[1:], [-1], axis=1)
         cosine = windows @ self.latent.T / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-        near = (cosine >= MIN_COSINE) & (telling >= LEAST * self.needed)
+        # The cosine of a passage with few telling words drowns in its neighbours' words; these words find it.
+        few = self.plain & (self.needed > 0)
+        near = ((cosine >= MIN_COSINE) & (telling >= LEAST * self.needed)) | (few & (telling >= LIKELY * self.needed))
         found: set[int] = set()
         for window, item in zip(*np.nonzero(near)):
             if item not in found:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import decontamination, mixing, sharding, simhash, toxicity
+from churnlens.llm import (decontamination, language, language_model, mixing, pii, quality, sharding, simhash,
+                           tokens, toxicity)
 from churnlens.llm.tables import bucket_of, read
 
 #: Three regions of two racks of four shards.
@@ -58,3 +61,51 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(read(spark, data_dir, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Greedy longest-match token counts of every document.
+
+    ``vocabulary`` is a rank file; by default the byte vocabulary in the folder
+    that TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return tokens.count_tokens(read(spark, data_dir, "documents"), tokens.build_matcher(tokens.read_vocabulary(path)))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the plain kinds, and all spans."""
+    found = pii.find_personal_data(read(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    plain = ("email", "ip", "card", "phone")
+    return found.select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in plain],
+        F.sha2(listed(of(*plain)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule statistics of every document and whether it is good enough to keep."""
+    docs = read(spark, data_dir, "documents")
+    labels = read(spark, data_dir, "labels").where("quality IS NOT NULL").select("doc_id", "quality")
+    forest = quality.learn_forest(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.judge(docs, forest).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "oddness")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; one in four is held out from learning."""
+    docs = read(spark, data_dir, "documents")
+    languages = language.learn_languages(docs.select("doc_id", "text", "lang").where(bucket_of("doc_id", 4) != 2))
+    return (language.identify_languages(docs, languages)
+            .select("doc_id", (bucket_of("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a bigram model of all documents predicts each one."""
+    return language_model.score_documents(read(spark, data_dir, "documents"))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.tables import bounded_sample
+from churnlens.llm.tables import bounded_sample, bucket_of
 
 #: Greek and Cyrillic letters that look like Latin ones, and digits and signs used for letters.
 LOOKALIKES = dict(zip("авеіјкмнорстухѕαεικνορτυχ013457@$", "abeijkmhopctyxsaeiknoptuxoieastas"))
@@ -90,7 +90,9 @@ def learn_lexicon(labelled: DataFrame, rows_of_each: int = 4000, exceptions: tup
     """
     toxic, clean = (bounded_sample(labelled.where(F.col("toxic") == y).select("doc_id", "text", "toxic"),
                                    rows_of_each, "doc_id") for y in (1, 0))
-    sample = toxic.unionByName(clean).checkpoint()
+    both = toxic.unionByName(clean).checkpoint()
+    # A quarter doesn't count terms: it sets the 0.5 point, on words that may be new.
+    sample = both.where(bucket_of("doc_id", 4) != 0)
     sizes = dict(sample.groupBy("toxic").count().collect())
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic:
@@ -99,7 +101,7 @@ def learn_lexicon(labelled: DataFrame, rows_of_each: int = 4000, exceptions: tup
               .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
     weight = F.log((F.col("bad") + 0.5) / (n_toxic + 1)) - F.log((F.col("good") + 0.5) / (n_clean + 1))
     # A term must be frequent among toxic rows and rare among clean ones.
-    least = max(3, n_toxic // 50)
+    least = max(3, n_toxic // 100)
     telling = {r["term"]: r for r in counts.where((F.col("bad") >= least) & (F.col("bad") > 19 * F.col("good")))
                .withColumn("weight", weight).collect()}
     weights = _shortest(telling)
@@ -109,7 +111,7 @@ def learn_lexicon(labelled: DataFrame, rows_of_each: int = 4000, exceptions: tup
     harmless = [r["term"] for r in counts.where(F.col("term").endswith(" ") & (F.col("good") > F.col("bad")) & begins)
                 .select("term").collect()] if weights else []
     lexicon = Lexicon(weights, [*exceptions, *harmless])
-    rows = sample.select("text", "toxic").toPandas()
+    rows = both.where(bucket_of("doc_id", 4) == 0).select("text", "toxic").toPandas()
     lexicon.half = _half(np.fromiter(lexicon.densities(iter(rows["text"])), float, len(rows)),
                          rows["toxic"].to_numpy())
     return lexicon

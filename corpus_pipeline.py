@@ -6,6 +6,8 @@ last adds their shards.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +49,13 @@ STAGES = [("toxicity", drop_toxic), ("near duplicates", drop_near_duplicates),
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder.
 
-    Each stage's result is written to the warehouse folder and read again, so a
-    later stage never repeats an earlier one.
+    Each stage's result is written below the warehouse folder, to a new folder for
+    each run, and read again, so a later stage never repeats an earlier one.
     """
     docs = read(spark, data_dir, "documents")
+    folder = f"{warehouse(spark, data_dir)}/corpus/{uuid.uuid4().hex}"
     for name, stage in STAGES:
-        path = f"{warehouse(spark, data_dir)}/corpus/{name.replace(' ', '_')}"
-        stage(spark, docs, data_dir).write.mode("overwrite").parquet(path)
+        path = f"{folder}/{name.replace(' ', '_')}"
+        stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
