@@ -27,7 +27,7 @@ MAX_BITS = 2
 #: Fingerprints that the top of the tree is fitted to, at most.
 TREE_SAMPLE = 1 << 15
 #: Fingerprints meant for a shard.
-SHARD_ROWS = 20_000
+SHARD_ROWS = 4_000
 #: A node of this size is compared in full.
 LEAF = 512
 _BLOCK = 1 << 16
