@@ -8,7 +8,8 @@ Counts lie in tables: words in a table of fixed size that every task holds, pair
 partitioned by a hash.  A document's pairs are dealt to the partition that counts
 them, scored there and summed per document.  Pairs of two very frequent words,
 which would crowd a partition, are counted in a second table of fixed size.
-Documents' pairs travel in packed arrays, one row for each batch and partition.
+Documents' pairs and sums travel in packed arrays, one row for each batch and
+partition, not one for each pair.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.tables import bounded_sample
@@ -107,11 +108,29 @@ def count_words(docs: DataFrame, frequent: int = FREQUENT) -> WordCounts:
     return counts
 
 
+def _packed(to: np.ndarray, arrays: dict[str, np.ndarray], key: str) -> pd.DataFrame:
+    """One row for each value of ``to``, with the arrays' entries that go there."""
+    order = np.argsort(to, kind="stable")
+    values, starts = np.unique(to[order], return_index=True)
+    ends = [*starts[1:], len(to)]
+    return pd.DataFrame({key: values} | {name: [x[order[a:b]].tobytes() for a, b in zip(starts, ends)]
+                                         for name, x in arrays.items()})
+
+
+def _unpacked(column: pd.Series, kind: type) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *(np.frombuffer(x, kind) for x in column if x)])
+
+
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    """24 well-mixed bits of each key."""
+    return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64)
+
+
 def _deal(batches: Iterator[pd.DataFrame], counts: WordCounts, partitions: int) -> Iterator[pd.DataFrame]:
-    """Score what needs no pair table, and pack the other pairs by partition."""
+    """Pack the pairs of each batch by partition; one row also carries what needs no pair table."""
     for batch in batches:
         ids = batch["doc_id"].fillna(_NO_ID).astype("int64").to_numpy()
-        keys, docs, owns = [], [], []
+        keys, docs, owns = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         sizes, sums = np.zeros(len(batch), np.int64), np.zeros(len(batch))
         for i, text in enumerate(batch["text"]):
             hashes = word_hashes(text)
@@ -128,16 +147,11 @@ def _deal(batches: Iterator[pd.DataFrame], counts: WordCounts, partitions: int)
             keys.append(pair[~known])
             owns.append(own[~known])
             docs.append(np.full(len(keys[-1]), ids[i]))
-        yield pd.DataFrame({"doc_id": ids, "n_words": sizes, "log_score": sums})
-        if not keys:
-            continue
-        key, doc, own = np.concatenate(keys), np.concatenate(docs), np.concatenate(owns).astype(np.int32)
-        to = (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % partitions
-        order = np.argsort(to, kind="stable")
-        edges = np.searchsorted(to[order], np.arange(partitions + 1))
-        rows = [(p, *(x[order[a:b]].tobytes() for x in (key, doc, own)))
-                for p, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-        yield pd.DataFrame(rows, columns=["partition", "pairs", "docs", "owns"])
+        key = np.concatenate(keys)
+        yield _packed(_mixed(key) % partitions, {"pairs": key, "docs": np.concatenate(docs), "owns": np.concatenate(
+            owns).astype(np.int32)}, "partition")
+        yield pd.DataFrame({"partition": [int(abs(ids[0])) % partitions], "docs": [ids.tobytes()], "words": [sizes.tobytes()],
+                            "logs": [sums.tobytes()]}) if len(ids) else pd.DataFrame()
 
 
 def score_documents(docs: DataFrame, counts: WordCounts | None = None) -> DataFrame:
@@ -148,28 +162,33 @@ def score_documents(docs: DataFrame, counts: WordCounts | None = None) -> DataFr
     """
     counts = counts or count_words(docs)
     partitions = -(-counts.words // PARTITION_WORDS)
-    columns = {"doc_id": "long", "n_words": "long", "log_score": "double", "partition": "int", "pairs": "binary",
-               "docs": "binary", "owns": "binary"}
+    dealt = {"partition": "int", "pairs": "binary", "docs": "binary", "owns": "binary", "words": "binary", "logs": "binary"}
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _deal(batches, counts, partitions):
-            yield part.reindex(columns=list(columns)).astype(
-                {"doc_id": "Int64", "n_words": "Int64", "partition": "Int32"})
+            yield part.reindex(columns=list(dealt))
 
     def score(part: pd.DataFrame) -> pd.DataFrame:
-        key, doc = (np.concatenate([np.frombuffer(x, t) for x in part[c]]) for c, t in (("pairs", np.uint64), ("docs", np.int64)))
-        own = np.concatenate([np.frombuffer(x, np.int32) for x in part["owns"]]).astype(np.int64)
-        pair, at = np.unique(key, return_inverse=True)
+        ready, paired = part[part["pairs"].isna()], part[part["pairs"].notna()]
+        key, own = _unpacked(paired["pairs"], np.uint64), _unpacked(paired["owns"], np.int32).astype(np.int64)
+        _, at = np.unique(key, return_inverse=True)
         total = np.bincount(at, own).astype(np.int64)[at]
         logs = own * counts.log_scores((key >> np.uint64(32)).astype(np.uint32), key.astype(np.uint32), total, own)
-        ids, at = np.unique(doc, return_inverse=True)
-        return pd.DataFrame({"doc_id": ids, "n_words": 0, "log_score": np.bincount(at, logs)})
-
-    dealt = docs.select("doc_id", "text").mapInPandas(deal, ", ".join(f"{c} {t}" for c, t in columns.items())).checkpoint()
-    own = dealt.where("partition IS NULL").select("doc_id", "n_words", "log_score")
-    rest = (dealt.where("partition IS NOT NULL").select("partition", "pairs", "docs", "owns")
-            .groupBy("partition").applyInPandas(score, "doc_id long, n_words long, log_score double"))
-    number: Column = F.when(F.col("doc_id") != int(_NO_ID), F.col("doc_id"))
-    return (own.union(rest).groupBy(number.alias("doc_id"))
-            .agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
-            .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("score")))
+        ids, at = np.unique(np.concatenate([_unpacked(paired["docs"], np.int64), _unpacked(ready["docs"], np.int64)]),
+                            return_inverse=True)
+        words = np.concatenate([np.zeros(len(key), np.int64), _unpacked(ready["words"], np.int64)])
+        logs = np.concatenate([logs, _unpacked(ready["logs"], np.float64)])
+        return _packed(_mixed(ids) % partitions, {"docs": ids, "words": np.bincount(at, words).astype(np.int64),
+                                                  "logs": np.bincount(at, logs)}, "range")
+
+    def add(part: pd.DataFrame) -> pd.DataFrame:
+        ids, at = np.unique(_unpacked(part["docs"], np.int64), return_inverse=True)
+        return pd.DataFrame({"doc_id": ids, "n_words": np.bincount(at, _unpacked(part["words"], np.int64)).astype(np.int64),
+                             "log_score": np.bincount(at, _unpacked(part["logs"], np.float64))})
+
+    known = F.when(F.col("doc_id") != int(_NO_ID), F.col("doc_id"))
+    return (docs.select("doc_id", "text").mapInPandas(deal, ", ".join(f"{c} {t}" for c, t in dealt.items()))
+            .groupBy("partition").applyInPandas(score, "range int, docs binary, words binary, logs binary")
+            .groupBy("range").applyInPandas(add, "doc_id long, n_words long, log_score double")
+            .select(known.alias("doc_id"), "n_words",
+                    F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("score")))
