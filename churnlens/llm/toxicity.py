@@ -90,7 +90,11 @@ def learn_lexicon(labelled: DataFrame, rows_of_each: int = 4000, exceptions: tup
     """
     toxic, clean = (bounded_sample(labelled.where(F.col("toxic") == y).select("doc_id", "text", "toxic"),
                                    rows_of_each, "doc_id") for y in (1, 0))
-    both = toxic.unionByName(clean).checkpoint()
+    # Of near copies, which share their rare words, one is enough: else their words look telling.
+    rare = F.filter(F.split("text", r"\s+"), lambda w: F.length(w) >= 10)
+    both = (toxic.unionByName(clean).withColumn("same", F.coalesce(
+        F.array_min(F.transform(rare, lambda w: F.xxhash64(w))), F.xxhash64("text"))).dropDuplicates(["same", "toxic"])
+        .drop("same").checkpoint())
     # A quarter doesn't count terms: it sets the 0.5 point, on words that may be new.
     sample = both.where(bucket_of("doc_id", 4) != 0)
     sizes = dict(sample.groupBy("toxic").count().collect())
@@ -105,11 +109,13 @@ def learn_lexicon(labelled: DataFrame, rows_of_each: int = 4000, exceptions: tup
     telling = {r["term"]: r for r in counts.where((F.col("bad") >= least) & (F.col("bad") > 19 * F.col("good")))
                .withColumn("weight", weight).collect()}
     weights = _shortest(telling)
-    begins = F.lit(False)
-    for term in weights:
-        begins = begins | F.col("term").startswith(term)
-    harmless = [r["term"] for r in counts.where(F.col("term").endswith(" ") & (F.col("good") > F.col("bad")) & begins)
-                .select("term").collect()] if weights else []
+
+    @F.pandas_udf("boolean")
+    def begins(terms: pd.Series) -> pd.Series:
+        return pd.Series([any(t[:n] in weights for n in range(1, len(t))) for t in terms], dtype=bool)
+
+    harmless = [r["term"] for r in counts.where(F.col("term").endswith(" ") & (F.col("good") > F.col("bad")))
+                .where(begins("term")).select("term").collect()] if weights else []
     lexicon = Lexicon(weights, [*exceptions, *harmless])
     rows = both.where(bucket_of("doc_id", 4) == 0).select("text", "toxic").toPandas()
     lexicon.half = _half(np.fromiter(lexicon.densities(iter(rows["text"])), float, len(rows)),
