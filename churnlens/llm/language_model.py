@@ -32,6 +32,8 @@ CELLS = 1 << 20
 FREQUENT, SAMPLE_DOCS = 1024, 1000
 #: Words of the corpus for each partition of pairs.
 PARTITION_WORDS = 4_000_000
+#: Characters of text whose pairs are packed together.
+PACKED_CHARS = 4_000_000
 #: Stands for a null doc_id in packed arrays.
 _NO_ID = np.iinfo(np.int64).min
 _SLICE = 1 << 15
@@ -126,9 +128,16 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
     return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64)
 
 
+def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches of about ``PACKED_CHARS`` characters, which bounds the memory that their pairs take."""
+    for batch in batches:
+        for _, part in batch.groupby(batch["text"].str.len().fillna(0).astype("int64").cumsum() // PACKED_CHARS):
+            yield part
+
+
 def _deal(batches: Iterator[pd.DataFrame], counts: WordCounts, partitions: int) -> Iterator[pd.DataFrame]:
     """Pack the pairs of each batch by partition; one row also carries what needs no pair table."""
-    for batch in batches:
+    for batch in _cut(batches):
         ids = batch["doc_id"].fillna(_NO_ID).astype("int64").to_numpy()
         keys, docs, owns = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         sizes, sums = np.zeros(len(batch), np.int64), np.zeros(len(batch))
