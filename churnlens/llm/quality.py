@@ -86,8 +86,12 @@ def _usual_path(n: int) -> float:
     return 0.0 if n < 2 else 1.0 if n == 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
 
 
-def grow_forest(points: np.ndarray, seed: int = 11) -> Forest:
-    """Random trees, each over at most TREE_ROWS points."""
+def grow_forest(points: np.ndarray, margin: np.ndarray, seed: int = 11) -> Forest:
+    """Random trees, each over at most TREE_ROWS points.
+
+    Splits are drawn up to ``margin`` beyond the points, so a value that none of
+    them has ends in an empty leaf, even where all of them are alike.
+    """
     rng = np.random.default_rng(seed)
     depth = int(np.ceil(np.log2(TREE_ROWS)))
     trees = []
@@ -96,9 +100,9 @@ def grow_forest(points: np.ndarray, seed: int = 11) -> Forest:
         todo = [(0, points[rng.permutation(len(points))[:TREE_ROWS]], 0)]
         while todo:
             at, rows, level = todo.pop()
-            low, high = rows.min(0), rows.max(0)
+            low, high = (rows.min(0) - margin, rows.max(0) + margin) if len(rows) else (margin, margin)
             varied = np.flatnonzero(high > low)
-            if level == depth or not len(varied):
+            if level == depth or len(rows) < 2 or not len(varied):
                 nodes[at][3] = level + _usual_path(len(rows))
                 continue
             feature = int(rng.choice(varied))
@@ -136,8 +140,8 @@ def learn_forest(labelled: DataFrame, rows: int = FIT_ROWS) -> Forest:
     stats, good = sample[list(STATISTICS)].to_numpy(), sample["quality"].to_numpy() == 1
     judged = (stats[:, 0] >= MIN_WORDS) & (100 * stats[:, 4] <= MAX_REPEAT_PERCENT * stats[:, 0])
     points, good = shape(stats[judged]), good[judged]
-    forest = grow_forest(points[good])
-    if not len(forest.trees):
+    forest = grow_forest(points[good], np.ptp(points, axis=0) / 4 if len(points) else None)
+    if not good.any():
         return forest
     oddness = forest.oddness(points)
     cuts = np.unique(oddness[good])[-max(1, int(GOOD_LOST * good.sum())):]
