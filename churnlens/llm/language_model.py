@@ -31,7 +31,7 @@ CELLS = 1 << 20
 #: Words whose pairs are counted apart, chosen from a sample of documents.
 FREQUENT, SAMPLE_DOCS = 1024, 1000
 #: Words of the corpus for each partition of pairs.
-PARTITION_WORDS = 4_000_000
+PARTITION_WORDS = 1_200_000
 #: Characters of text whose pairs are packed together.
 PACKED_CHARS = 4_000_000
 #: Stands for a null doc_id in packed arrays.
