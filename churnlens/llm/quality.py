@@ -128,14 +128,15 @@ def statistics_of(text: Column) -> Column:
     return counted.asNondeterministic()(text)
 
 
-def learn_forest(labelled: DataFrame, rows: int = FIT_ROWS) -> Forest:
-    """Fit to rows with doc_id, text and quality (1 good, 0 bad), at most ``rows`` by a hash of doc_id.
+def learn_forest(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Forest:
+    """Fit to documents with labels (doc_id, quality: 1 good, 0 bad), at most ``rows`` by a hash of doc_id.
 
     The forest learns what good rows look like.  Its limit is the oddness that
     tells most bad rows at the price of few good ones.  Without good rows nothing
     is odd.
     """
-    sample = (bounded_sample(labelled.select("doc_id", "text", "quality"), rows, "doc_id").repartition(16, "doc_id")
+    chosen = bounded_sample(labels.where("quality IS NOT NULL").select("doc_id", "quality"), rows, "doc_id")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # ``rows`` rows at most
               .select("quality", statistics_of(F.col("text")).alias("s")).select("quality", "s.*").toPandas())
     stats, good = sample[list(STATISTICS)].to_numpy(), sample["quality"].to_numpy() == 1
     judged = (stats[:, 0] >= MIN_WORDS) & (100 * stats[:, 4] <= MAX_REPEAT_PERCENT * stats[:, 0])

@@ -36,9 +36,8 @@ def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
     """The lexicon learned from the labelled documents that aren't held out."""
-    learned = (read(spark, data_dir, "documents").select("doc_id", "text").where(bucket_of("doc_id", 5) != 0)
-               .join(read(spark, data_dir, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id"))
-    return toxicity.learn_lexicon(learned)
+    return toxicity.learn_lexicon(read(spark, data_dir, "documents"),
+                                  read(spark, data_dir, "labels").where(bucket_of("doc_id", 5) != 0))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +91,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule statistics of every document and whether it is good enough to keep."""
     docs = read(spark, data_dir, "documents")
-    labels = read(spark, data_dir, "labels").where("quality IS NOT NULL").select("doc_id", "quality")
-    forest = quality.learn_forest(docs.select("doc_id", "text").join(labels, "doc_id"))
+    forest = quality.learn_forest(docs, read(spark, data_dir, "labels"))
     return quality.judge(docs, forest).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "oddness")
 

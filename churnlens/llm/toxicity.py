@@ -82,17 +82,18 @@ def _beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"term": list(terms), "toxic": toxic})
 
 
-def learn_lexicon(labelled: DataFrame, rows_of_each: int = 4000, exceptions: tuple[str, ...] = ()) -> Lexicon:
-    """Learn weights, exceptions and the 0.5 point from rows with doc_id, text and toxic (0 or 1).
+def learn_lexicon(docs: DataFrame, labels: DataFrame, rows_of_each: int = 4000, exceptions: tuple[str, ...] = ()) -> Lexicon:
+    """Learn weights, exceptions and the 0.5 point from documents with labels (doc_id, toxic: 0 or 1).
 
     The fit uses at most ``rows_of_each`` toxic and as many clean rows, chosen by
     a hash of doc_id.  Without toxic rows the lexicon is empty and all scores are 0.
     """
-    toxic, clean = (bounded_sample(labelled.where(F.col("toxic") == y).select("doc_id", "text", "toxic"),
-                                   rows_of_each, "doc_id") for y in (1, 0))
+    toxic, clean = (bounded_sample(labels.where(F.col("toxic") == y).select("doc_id", "toxic"), rows_of_each, "doc_id")
+                    for y in (1, 0))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.unionByName(clean)), "doc_id")  # twice that at most
     # Of near copies, which share their rare words, one is enough: else their words look telling.
     rare = F.filter(F.split("text", r"\s+"), lambda w: F.length(w) >= 10)
-    both = (toxic.unionByName(clean).withColumn("same", F.coalesce(
+    both = (chosen.withColumn("same", F.coalesce(
         F.array_min(F.transform(rare, lambda w: F.xxhash64(w))), F.xxhash64("text"))).dropDuplicates(["same", "toxic"])
         .drop("same").checkpoint())
     # A quarter doesn't count terms: it sets the 0.5 point, on words that may be new.

@@ -61,10 +61,10 @@ def test_forest_finds_odd_texts(spark, documents):
     good = [(i, " ".join(rng.choices(words, k=120))) for i in range(300)]
     bad = [(i, " ".join(w.upper() + "%%%" for w in rng.choices(words, k=120))) for i in range(300, 360)]
     labelled = spark.createDataFrame([(i, t, int(i < 300)) for i, t in good + bad], "doc_id long, text string, quality int")
-    forest = quality.learn_forest(labelled)
+    forest = quality.learn_forest(labelled.drop("quality"), labelled)
     kept = {r["doc_id"]: r["kept"] for r in quality.judge(documents(*good, *bad, (999, None)), forest).collect()}
     assert sum(kept[i] for i, _ in good) > 290 and sum(kept[i] for i, _ in bad) < 6 and not kept[999]
-    empty = quality.learn_forest(labelled.limit(0))
+    empty = quality.learn_forest(labelled, labelled.limit(0))
     assert quality.judge(documents(good[0]), empty).first()["kept"]
 
 
@@ -129,7 +129,8 @@ def test_toxicity_of_unseen_texts(spark, documents):
         return " ".join([*text[:n // 2], *insult, *text[n // 2:]])
 
     rows = [(i, write(["zorgle"] if i % 4 == 0 else []), int(i % 4 == 0)) for i in range(400)]
-    learned = toxicity.learn_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    learned = toxicity.learn_lexicon(labelled.drop("toxic"), labelled)
     assert any("zorgle".startswith(term) for term in learned.weights)
     texts = documents((1, write(["Zorgle!"])), (2, write(["z0rg1e"])), (3, write([])), (4, None), (5, ""),
                       (6, write(["zоrgle"])))  # with a Cyrillic o
@@ -138,7 +139,7 @@ def test_toxicity_of_unseen_texts(spark, documents):
     assert score[1] >= 0.5 and score[6] >= 0.5 and score[3] == score[4] == score[5] == 0.0
     learned.exceptions = ["zorgle cake"]
     assert list(learned.densities(iter(["a zorgle cake", "xzorgle"]))) == [0.0, 0.0]
-    nobody = toxicity.learn_lexicon(spark.createDataFrame(rows[1:4], "doc_id long, text string, toxic int"))
+    nobody = toxicity.learn_lexicon(labelled, labelled.where("toxic = 0"))
     assert not nobody.weights
 
 
