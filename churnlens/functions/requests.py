@@ -24,14 +24,22 @@ def object_map(variant: Column, path: str = "$") -> Column:
     return F.try_variant_get(variant, path, "map<string,string>")
 
 
+# A cast alone would also take a type suffix, as in "5d".
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def as_number(text: Column) -> Column:
+    """The value of a written number; null for any other text."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
 
 def is_finite_number(text: Column) -> Column:
-    x = text.try_cast("double")
+    x = as_number(text)
     return F.coalesce(x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), F.lit(False))
 
 
 def is_integral_number(text: Column) -> Column:
-    x = text.try_cast("double")
+    x = as_number(text)
     return is_finite_number(text) & F.coalesce(x == F.floor(x), F.lit(False))
 
 

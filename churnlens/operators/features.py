@@ -31,7 +31,6 @@ from churnlens.functions.dates import as_date, date_array
 
 BASE_FEATURES = ["freq_180", "spend_total", "spend_avg", "coupon_rate",
                  "recency_days", "tenure_days", "arpu"]
-LEVEL_CAP = 200
 
 
 def history(orders: DataFrame, snapshot) -> DataFrame:
@@ -81,8 +80,8 @@ def churn_labels(orders: DataFrame, snapshot, days: int = 30,
 def learn_category_levels(orders: DataFrame, snapshot) -> list[str]:
     """Sorted non-null category levels present in the history."""
     rows = (history(orders, snapshot).where(F.col("category").isNotNull())
-            .select("category").distinct().limit(LEVEL_CAP + 1).collect())
-    return _capped(sorted(r[0] for r in rows), "category")
+            .select("category").distinct().collect())
+    return sorted(r[0] for r in rows)
 
 
 def category_spend(orders: DataFrame, snapshot, levels: Sequence[str] | None = None) -> DataFrame:
@@ -145,20 +144,12 @@ def learn_dummy_levels(customers: DataFrame, columns: Sequence[str] = ("region",
 
 
 def collect_kept_levels(levels: DataFrame) -> dict[str, list[str]]:
-    """Kept levels per column, sorted; the level table is tiny and capped."""
-    rows = levels.where("kept").limit(LEVEL_CAP * 4).collect()
+    """Kept levels per column, sorted; each becomes a feature column."""
+    rows = levels.where("kept").collect()
     out: dict[str, list[str]] = {}
     for r in rows:
         out.setdefault(r["column_name"], []).append(r["level"])
-    for k in out:
-        out[k] = _capped(sorted(out[k]), k)
-    return out
-
-
-def _capped(levels: list[str], what: str) -> list[str]:
-    if len(levels) > LEVEL_CAP:
-        raise ValueError(f"more than {LEVEL_CAP} levels of {what}; refusing to build columns")
-    return levels
+    return {k: sorted(v) for k, v in out.items()}
 
 
 def snapshot_features(orders: DataFrame, users: DataFrame, snapshots: Sequence,

@@ -139,20 +139,23 @@ def build_feature_table(spark: SparkSession, data_dir: str, snapshot=TRAINING_SN
     return _read_feature_partition(spark, data_dir, s, out_cols)
 
 
-def feature_manifest(spark: SparkSession, data_dir: str, snapshot=TRAINING_SNAPSHOT) -> dict:
+def feature_manifest(spark: SparkSession, data_dir: str, snapshot=TRAINING_SNAPSHOT,
+                     days: int = HORIZON_DAYS) -> dict:
     s = as_date(snapshot)
     text = wh._read_text(spark, _manifest_path(spark, data_dir, s))
     manifest = json.loads(text) if text else None
-    if manifest is None or manifest.get("raw") != _raw_print(spark, data_dir):
-        build_feature_table(spark, data_dir, s)
+    if (manifest is None or manifest.get("raw") != _raw_print(spark, data_dir)
+            or manifest["horizon_days"] != days):
+        build_feature_table(spark, data_dir, s, days)
         manifest = json.loads(wh._read_text(spark, _manifest_path(spark, data_dir, s)))
     return manifest
 
 
-def feature_table(spark: SparkSession, data_dir: str, snapshot=TRAINING_SNAPSHOT) -> DataFrame:
-    """The stored feature table of a snapshot, built first when missing or stale."""
+def feature_table(spark: SparkSession, data_dir: str, snapshot=TRAINING_SNAPSHOT,
+                  days: int = HORIZON_DAYS) -> DataFrame:
+    """The stored feature table of a snapshot, built first when missing, stale or of another horizon."""
     s = as_date(snapshot)
-    manifest = feature_manifest(spark, data_dir, s)
+    manifest = feature_manifest(spark, data_dir, s, days)
     cols = ["user_id", "signup_date", "last_date", "churn_30d"] + manifest["feature_cols"]
     return _read_feature_partition(spark, data_dir, s, cols)
 
@@ -176,8 +179,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str, snapshot=TRAINING
         .select("user_id", "order_date").checkpoint(eager=True)
     users = wh.clean_users(spark, data_dir)
     hist = feat.history(known_then, s)
-    cats = sorted(r[0] for r in hist.where(F.col("category").isNotNull())
-                  .select("category").distinct().limit(feat.LEVEL_CAP + 1).collect())
+    cats = feat.learn_category_levels(known_then, s)
     customers = hist.select("user_id").distinct().join(users.select("user_id", "region", "canal"), "user_id")
     kept = feat.collect_kept_levels(feat.learn_dummy_levels(customers))
     table = feat.snapshot_features(known_then, users, [s], days, cats, kept.get("region", []),
@@ -227,4 +229,7 @@ def monthly_snapshots_table(spark: SparkSession, data_dir: str) -> DataFrame:
     if not (sinks.table_exists(spark, path) and wh._read_text(spark, marker) == raw):
         monthly_feature_snapshots(spark, data_dir)
         wh._write_text(spark, marker, raw)
-    return spark.read.parquet(path).select(*MONTHLY_COLUMNS)
+    # The table may hold snapshots of other calls too.
+    return (spark.read.parquet(path)
+            .where(F.col("snapshot_date").isin([F.lit(s) for s in month_starts(MONTHLY_FIRST, MONTHLY_LAST)]))
+            .select(*MONTHLY_COLUMNS))

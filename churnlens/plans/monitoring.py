@@ -148,7 +148,7 @@ def retrain_on_signal(spark: SparkSession, data_dir: str, snapshot=RETRAIN_SNAPS
     reason = None
     if retrained:
         reason = "+".join(x for x, on in (("stale", latest.s), ("performance", latest.d)) if on)
-        if version not in tjobs._existing_versions(spark, data_dir):
+        if version not in tjobs.trained_versions(spark, data_dir):
             tjobs.train_churn_model(spark, data_dir, snapshot, version=version)
     return spark.createDataFrame(
         [(retrained, reason, version if retrained else None, snapshot if retrained else None)],

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.functions.dates import as_date
 from churnlens.operators import bundles as bd
+from churnlens.operators import features as feat
 from churnlens.operators import metrics
 from churnlens.operators import scoring as sc
 from churnlens.plans import features as fjobs
+from churnlens.plans import training
 from churnlens.plans import warehouse as wh
 from churnlens.session import prepare, warehouse
 from churnlens.sources import sinks, tables
@@ -21,6 +23,8 @@ TYPED_VERSION = "v2"
 BASE_VERSION = "v3"
 AS_OF = dt.date(2025, 6, 1)
 COMPARISON_SNAPSHOT = dt.date(2025, 5, 1)
+RETRAINED_VERSION = "v4"
+RETRAINING_SNAPSHOT = dt.date(2025, 5, 1)
 
 
 def served_bundle(spark: SparkSession, data_dir: str, version: str) -> dict:
@@ -112,7 +116,7 @@ def append_prediction_log(spark: SparkSession, scored: DataFrame, path: str) ->
         first_day = scored.agg(F.min(F.to_date("received_at"))).first()[0]
         if first_day is not None:
             existing = existing.where(F.col("log_date") >= F.lit(first_day))
-        keys = sinks.probe_keys(new.select("request_id").distinct())
+        keys = new.select("request_id").distinct().checkpoint()
         logged = existing.select("request_id").join(keys, "request_id", "left_semi")
         new = new.join(logged, "request_id", "left_anti")
     sinks.append_rows(new, path, ["log_date"])
@@ -187,7 +191,7 @@ def top_risk_customers(spark: SparkSession, data_dir: str, version: str = BASE_V
 
 
 def _bundle_rows(spark, data_dir) -> list[dict]:
-    rows = tables.read_model_bundles(spark, data_dir).limit(1000).collect()
+    rows = tables.read_model_bundles(spark, data_dir).collect()
     return [r.asDict() for r in rows]
 
 
@@ -239,3 +243,26 @@ def backtest_bundle(spark: SparkSession, data_dir: str, version: str = "v1",
                                                   "average_precision", "flagged", "precision_top10",
                                                   "recall_top10")
 
+
+def score_with_trained_bundle(spark: SparkSession, data_dir: str, version: str = RETRAINED_VERSION,
+                              as_of=AS_OF) -> DataFrame:
+    """Score every customer with history at a date with a trained version, loaded by name.
+
+    The retrained version is trained first when it isn't stored yet; any other
+    version must be.  Features follow the bundle's columns and levels.  The scores
+    are written by version and as-of date, replacing that date's.
+    """
+    s = as_date(as_of)
+    if version == RETRAINED_VERSION and version not in training.trained_versions(spark, data_dir):
+        training.train_churn_model(spark, data_dir, RETRAINING_SNAPSHOT, version)
+    manifest, model = training.load_trained_bundle(spark, data_dir, version)
+    orders = wh.clean_purchases(spark, data_dir, until=s)
+    table = feat.snapshot_features(orders, wh.clean_users(spark, data_dir), [s], 0, manifest["category_levels"],
+                                   manifest["region_levels"], manifest["canal_levels"], label=False)
+    threshold = F.lit(float(manifest["threshold_top10"]))
+    scores = model.transform(table).select(
+        "user_id", "proba_churn", (F.col("proba_churn") >= threshold).alias("is_top10_risk"),
+        threshold.alias("threshold_top10"), F.lit(version).alias("model_version"), F.lit(s).alias("as_of_date"))
+    path = f"{warehouse(spark, data_dir)}/trained_scores/{version}"
+    sinks.replace_partitions(scores, path, ["as_of_date"])
+    return spark.read.parquet(path).where(F.col("as_of_date") == F.lit(s)).drop("as_of_date")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -120,18 +121,20 @@ def bundles_root(spark: SparkSession, data_dir: str) -> str:
     return f"{warehouse(spark, data_dir)}/bundles"
 
 
-def _existing_versions(spark, data_dir) -> list[str]:
+def trained_versions(spark, data_dir) -> list[str]:
+    """Versions that are complete: the manifest is written last."""
     fs, p = wh._fs(spark, bundles_root(spark, data_dir))
     if not fs.exists(p):
         return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)
+                  if sinks.table_exists(spark, f"{st.getPath()}/manifest"))
 
 
 def train_churn_model(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAINING_SNAPSHOT,
                       version: str | None = None) -> DataFrame:
     """Features, holdout, calibrated candidates, winner, threshold, bundle and reports."""
     s = as_date(snapshot)
-    existing = _existing_versions(spark, data_dir)
+    existing = trained_versions(spark, data_dir)
     if version is None:
         n = 1
         while f"t{n}" in existing:
@@ -149,18 +152,20 @@ def train_churn_model(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAININ
     train_rows, test_rows = train.count(), test.count()
 
     root = f"{bundles_root(spark, data_dir)}/{version}"
-    fitted[best].save(f"{root}/model")
+    model = f"model-{uuid.uuid4().hex}"  # an attempt that broke off may have left one
+    fitted[best].save(f"{root}/{model}")
     bundle_manifest = {
-        "version": version, "created_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+        "version": version, "model": model, "partitions": models.training_partitions(spark), "created_at": dt.datetime.now(dt.timezone.utc).isoformat(),
         "snapshot_date": s.isoformat(), "best_model_name": best,
         "feature_cols": model_features(manifest), "threshold_top10": th,
         "category_levels": manifest["category_levels"], "region_levels": manifest["region_levels"],
         "canal_levels": manifest["canal_levels"], "holdout_roc_auc": b.roc_auc,
         "holdout_pr_auc": b.average_precision, "holdout_precision_top10": q.precision_top10,
         "holdout_recall_top10": q.recall_top10}
-    spark.createDataFrame([(json.dumps(bundle_manifest),)], "manifest string").coalesce(1) \
-        .write.mode("errorifexists").text(f"{root}/manifest")
     reports = f"{warehouse(spark, data_dir)}/training_reports/version={version}"
+    fs, at = wh._fs(spark, reports)
+    if fs.exists(at):
+        reports += f"/retry={uuid.uuid4().hex}"
     holdout = win.select("user_id", "proba_churn", F.col("churn_30d").alias("y_true"),
                          F.lit(version).alias("version"))
     holdout.write.mode("errorifexists").parquet(f"{reports}/scored_holdout")
@@ -170,6 +175,10 @@ def train_churn_model(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAININ
     metrics.classification_report(flagged, "churn_30d", "pred").write.mode("errorifexists") \
         .parquet(f"{reports}/classification_report")
     board.write.mode("errorifexists").parquet(f"{reports}/leaderboard")
+    manifest_path = f"{root}/manifest"
+    fs, at = wh._fs(spark, manifest_path)
+    spark.createDataFrame([(json.dumps(bundle_manifest),)], "manifest string").coalesce(1) \
+        .write.mode("append" if fs.exists(at) else "errorifexists").text(manifest_path)
     return spark.createDataFrame(
         [(version, best, float(th), b.roc_auc, b.average_precision, q.precision_top10, q.recall_top10,
           int(train_rows), int(test_rows), len(model_features(manifest)))],
@@ -180,8 +189,8 @@ def train_churn_model(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAININ
 def load_trained_bundle(spark: SparkSession, data_dir: str, version: str):
     """Manifest and calibrated model of a trained version; fails when absent."""
     root = f"{bundles_root(spark, data_dir)}/{version}"
-    if version not in _existing_versions(spark, data_dir):
+    if version not in trained_versions(spark, data_dir):
         raise LookupError(f"trained bundle version {version!r} not found")
     manifest = json.loads(spark.read.text(f"{root}/manifest").first()[0])
-    return manifest, models.CalibratedModel.load(spark, f"{root}/model")
+    return manifest, models.CalibratedModel.load(spark, f"{root}/{manifest['model']}")
 

@@ -3,15 +3,14 @@
 Jobs write tables (clean purchases, feature tables, bundles, reports) below a
 *warehouse* folder.  On a cluster this must be shared storage, so the folder is
 taken from the session: ``churnlens.warehouse`` when set, else a ``churnlens``
-folder below ``spark.checkpoint.dir``.  Only a local session with neither
-setting gets a fresh temporary folder of its own.
+folder below ``spark.checkpoint.dir``.  Spark reads that setting when a session
+starts, so ``build_session`` takes the folder.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
-import tempfile
+import re
 
 from pyspark.sql import SparkSession
 
@@ -19,8 +18,11 @@ WAREHOUSE_CONF = "churnlens.warehouse"
 
 
 def build_session(app_name: str = "churnlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or fetch a session with the settings the jobs assume."""
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """Create or fetch a session with the settings the jobs assume.
+
+    ``checkpoint_dir`` must be a folder that the driver and all executors share.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -31,6 +33,8 @@ def build_session(app_name: str = "churnlens", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic"))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -47,24 +51,13 @@ def prepare(spark: SparkSession) -> None:
     ensure_checkpoint_dir(spark)
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, setting one only for a local session."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not _is_local(spark):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        configured = tempfile.mkdtemp(prefix="churnlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    """The session's checkpoint folder; fails when none is set."""
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
+        raise RuntimeError("start the session with spark.checkpoint.dir set to a shared folder, "
+                           "for example build_session(checkpoint_dir=...)")
+    return current
 
 
 def warehouse(spark: SparkSession, data_dir: str | None = None) -> str:
@@ -73,15 +66,11 @@ def warehouse(spark: SparkSession, data_dir: str | None = None) -> str:
     if not root:
         base = spark.conf.get("spark.checkpoint.dir", None)
         if not base:
-            if not _is_local(spark):
-                raise RuntimeError(
-                    f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to a shared folder")
-            base = tempfile.mkdtemp(prefix="churnlens-")
-            spark.conf.set("spark.checkpoint.dir", base)
+            raise RuntimeError(f"set {WAREHOUSE_CONF} or start the session with spark.checkpoint.dir set")
         root = base.rstrip("/") + "/churnlens"
         spark.conf.set(WAREHOUSE_CONF, root)
     if data_dir is None:
         return root
-    tag = os.path.basename(os.path.normpath(data_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:8]
+    tag = re.split(r"[/\\]", data_dir.rstrip("/"))[-1] or "data"
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:8]
     return f"{root.rstrip('/')}/{tag}-{digest}"

@@ -6,43 +6,103 @@
   winning, and rewrites only the partitions the batch touches.
 
 Every writer materialises its input with a reliable checkpoint first, so a
-table can be rebuilt from itself and the write never re-reads files it is
-replacing.
+table can be rebuilt from itself.  A new version is written beside the table and
+takes its place only when complete, by renames.  A job that stops before that
+leaves the old version; one that stops between the renames is finished by the
+next reader or writer of the table.  The files replaced are kept in hidden
+``_replaced-*`` folders beside the table, to be removed when no job reads them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.utils import AnalysisException
 
+_EMPTIED, _WHOLE = "_emptied", "_whole"
 
-# Largest key set a merge broadcasts to probe a stored table (about 50 MB of keys).
-BROADCAST_KEYS_MAX = 1_000_000
+
+def _files(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, jvm.org.apache.hadoop.fs.Path
+
+
+def _beside(path: str, name: str) -> str:
+    """A hidden folder next to a table."""
+    parent, _, table = path.rstrip("/").rpartition("/")
+    return f"{parent}/_{name}-{table}"
 
 
-def probe_keys(keys: DataFrame, max_rows: int = BROADCAST_KEYS_MAX) -> DataFrame:
-    """``keys`` ready to probe a large table: broadcast when its counted size
-    is within ``max_rows``, else left to a shuffle join."""
-    keys = keys.checkpoint(eager=True)
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+def _move(fs, source, target) -> None:
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"can't move {source} to {target}")
+
+
+def _partitions(fs, folder, depth: int) -> list:
+    """Folders of partition values below ``folder``, as relative names."""
+    if depth == 0:
+        return [""]
+    return [f"{st.getPath().getName()}/{rest}".rstrip("/") for st in fs.listStatus(folder)
+            if st.isDirectory() and "=" in st.getPath().getName() for rest in _partitions(fs, st.getPath(), depth - 1)]
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Put a complete new version in its place; does nothing when none waits."""
+    fs, at = _files(spark, path)
+    ready = _beside(path, "ready")
+    if not fs.exists(at(ready)):
+        return
+    aside = f"{_beside(path, 'replaced')}-{uuid.uuid4().hex}"
+    if fs.exists(at(f"{ready}/{_WHOLE}")):
+        if fs.exists(at(path)):
+            _move(fs, at(path), at(aside))
+        _move(fs, at(ready), at(path))
+        return
+    depth = int(next(st.getPath().getName() for st in fs.listStatus(at(ready))
+                     if st.getPath().getName().startswith("_depth")).removeprefix("_depth"))
+    for part in _partitions(fs, at(ready), depth):
+        if fs.exists(at(f"{path}/{part}")):
+            _move(fs, at(f"{path}/{part}"), at(f"{aside}/{part}"))
+        if fs.exists(at(f"{ready}/{part}/{_EMPTIED}")):
+            _move(fs, at(f"{ready}/{part}"), at(f"{aside}/_emptied/{part}"))
+        else:
+            _move(fs, at(f"{ready}/{part}"), at(f"{path}/{part}"))
+    _move(fs, at(ready), at(f"{aside}/_done"))
+
+
+def _replace(df: DataFrame, path: str, partition_by: Sequence[str], whole: bool, emptied: Sequence[str] = ()) -> None:
+    spark = df.sparkSession
+    finish_replacement(spark, path)
+    fs, at = _files(spark, path)
+    staged = f"{_beside(path, 'staged')}-{uuid.uuid4().hex}"
+    writer = _balanced(df, partition_by).write
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(staged)
+    for part in emptied:
+        fs.mkdirs(at(f"{staged}/{part}/{_EMPTIED}"))
+    fs.mkdirs(at(f"{staged}/{_WHOLE if whole or not fs.exists(at(path)) else f'_depth{len(partition_by)}'}"))
+    _move(fs, at(staged), at(_beside(path, "ready")))
+    finish_replacement(spark, path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS"))
+    finish_replacement(spark, path)
+    fs, at = _files(spark, path)
+    return fs.exists(at(path.rstrip("/") + "/_SUCCESS"))
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``; None if there is none or it holds no file yet."""
     if not table_exists(spark, path):
         return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    fs, at = _files(spark, path)
+    found = fs.listFiles(at(path), True)
+    while found.hasNext():
+        if found.next().getPath().getName().endswith(".parquet"):
+            return spark.read.parquet(path)
+    return None
 
 
 def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -54,16 +114,12 @@ def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with ``df``."""
-    writer = _balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _replace(df, path, partition_by, whole=True)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions present in ``df``; leave the others untouched."""
-    (_balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], emptied: Sequence[str] = ()) -> None:
+    """Replace the partitions present in ``df`` and drop the ``emptied`` ones (as ``column=value``)."""
+    _replace(df, path, partition_by, whole=False, emptied=emptied)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -107,7 +163,7 @@ def merge_newest(spark: SparkSession, batch: DataFrame, path: str, key: Sequence
         return
 
     stored = stored.select(*cols)
-    touched_keys = probe_keys(touched_keys)
+    touched_keys = touched_keys.checkpoint()
     stored_touched = stored.join(touched_keys, key, "left_semi")
     candidates = candidates.unionByName(stored_touched.withColumn("_from_batch", F.lit(False)))
     merged = _newest(candidates, key, version_col)
@@ -124,14 +180,8 @@ def merge_newest(spark: SparkSession, batch: DataFrame, path: str, key: Sequence
                              .join(touched_keys, key, "left_anti"))
     new_content = untouched_in_affected.unionByName(winners).checkpoint(eager=True)
     present = {r[0] for r in new_content.select(partition_col).distinct().collect()}
-    if set(affected_vals) - present:
-        # A partition became empty; dynamic overwrite cannot express that, so
-        # rewrite the table from its unaffected partitions plus the new content.
-        rest = stored.where(~F.col(partition_col).isin(affected_vals))
-        full = rest.unionByName(new_content).checkpoint(eager=True)
-        replace_table(full, path, [partition_col])
-    else:
-        replace_partitions(new_content, path, [partition_col])
+    replace_partitions(new_content, path, [partition_col],
+                       emptied=[f"{partition_col}={v}" for v in set(affected_vals) - present])
 
 
 def _newest(df: DataFrame, key: list[str], version_col: str) -> DataFrame:
