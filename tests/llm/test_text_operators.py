@@ -1,6 +1,5 @@
 """Operators that judge one text at a time, against plain versions of the same rules."""
 
-import hashlib
 import random
 import re
 
@@ -151,4 +150,3 @@ def test_digits_fold_to_letters():
 def test_empty_texts_have_no_counts(text):
     assert quality.statistics(text) == (0,) * len(quality.STATISTICS)
     assert np.isfinite(quality.shape(np.array([quality.statistics(text)]))).all()
-    assert hashlib.sha256(b"").hexdigest().startswith("e3b0")
