@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 DEFAULT_BUCKETS = None
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1_024
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,8 +43,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order_col: str, value_cols:
     hold one row per (``by``, ``order_col``).  ``df`` feeds several branches,
     so it is checkpointed first unless ``materialize`` is off (for an input
     that is already materialised).  Without ``buckets`` the largest group
-    decides: about ``ROWS_PER_BUCKET`` rows per bucket, at most
-    ``MAX_BUCKETS``; a single bucket needs no bounds or offsets.
+    decides: about ``ROWS_PER_BUCKET`` rows per bucket; a single bucket needs no bounds or offsets.
     """
     by = list(by)
     if materialize:
@@ -53,7 +51,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order_col: str, value_cols:
     if buckets is None:
         sizes = df.groupBy(*by).count() if by else df.groupBy().count()
         largest = sizes.agg(F.max("count")).first()[0] or 0
-        buckets = max(1, min(MAX_BUCKETS, -(-largest // ROWS_PER_BUCKET)))
+        buckets = max(1, -(-largest // ROWS_PER_BUCKET))
     o = F.col(order_col)
     order = [o.desc() if descending else o.asc()] + [F.col(c) for c in tiebreak]
     if buckets == 1:
