@@ -20,8 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from churnlens.operators.ranking import (DEFAULT_BUCKETS, approx_quantile, exact_quantile, join_on_keys,
-                                         running_totals)
+from churnlens.operators.ranking import approx_quantile, exact_quantile, join_on_keys, running_totals
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -29,7 +28,7 @@ def _div(a: Column, b: Column) -> Column:
 
 
 def score_frame(scored: DataFrame, score_col: str = "proba", label_col: str = "label",
-                by: Sequence[str] = (), buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+                by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Per (group, distinct score): pos, neg, tp, fp, P and N."""
     by = list(by)
     lab = F.col(label_col)
@@ -40,8 +39,7 @@ def score_frame(scored: DataFrame, score_col: str = "proba", label_col: str = "l
     # The counts feed several branches below; materialise them once instead of
     # recomputing the scored input per branch.
     counts = counts.checkpoint(eager=True)
-    ranked = running_totals(counts, by, "t", ["pos", "neg"], descending=True, buckets=buckets,
-                            materialize=False)
+    ranked = running_totals(counts, by, "t", ["pos", "neg"], descending=True, buckets=buckets)
     totals = (counts.groupBy(*by) if by else counts.groupBy()).agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     joined = join_on_keys(ranked, totals, by)
@@ -49,7 +47,7 @@ def score_frame(scored: DataFrame, score_col: str = "proba", label_col: str = "l
 
 
 def ranking_metrics(scored: DataFrame, score_col: str = "proba", label_col: str = "label",
-                    by: Sequence[str] = (), buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+                    by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """ROC-AUC, average precision, positives and negatives per group.
 
     A metric is NULL when it is undefined (no positives, or no negatives for

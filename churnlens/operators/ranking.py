@@ -1,11 +1,11 @@
 """Running totals in a value order without a single-task window.
 
 A window ordered over a whole table (or over one large group) runs in one
-task.  ``running_totals`` instead cuts each group's ordered values into
-``buckets`` ranges at approximate quantiles, totals every bucket, turns the
-bucket totals into offsets with a window over at most ``buckets`` rows per
-group, and finishes with a window inside each (group, bucket).  The result is
-exact; only the balance of the buckets is approximate.
+task.  ``running_totals`` instead range-partitions the rows by group, value and
+tiebreak, so that neither a large group nor many equal values share a task,
+totals every range, turns those totals into offsets with a window over one row
+per (group, range), and finishes with a window inside each of them.  The result
+is exact; only the balance of the ranges is approximate.
 
 ``exact_quantile`` builds on it: linear interpolation between the order
 statistics at ``floor(q (n - 1))`` and the next one, as NumPy's default.
@@ -17,9 +17,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-DEFAULT_BUCKETS = None
-ROWS_PER_BUCKET = 1_000_000
-
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on group keys where NULL matches NULL (a NULL group is a group)."""
@@ -33,57 +30,37 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order_col: str, value_cols: Sequence[str],
-                   descending: bool = False, buckets: int | None = DEFAULT_BUCKETS,
-                   prefix: str = "cum_", tiebreak: Sequence[str] = (),
-                   materialize: bool = True) -> DataFrame:
+                   descending: bool = False, buckets: int | None = None,
+                   prefix: str = "cum_", tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add inclusive running sums ``cum_<col>`` of ``value_cols``.
 
     Rows are accumulated in ``order_col`` order (descending when asked), then
     ``tiebreak`` order, restarting per group.  Without a tiebreak ``df`` must
-    hold one row per (``by``, ``order_col``).  ``df`` feeds several branches,
-    so it is checkpointed first unless ``materialize`` is off (for an input
-    that is already materialised).  Without ``buckets`` the largest group
-    decides: about ``ROWS_PER_BUCKET`` rows per bucket; a single bucket needs no bounds or offsets.
+    hold one row per (``by``, ``order_col``).  ``buckets`` is the number of ranges,
+    by default the session's shuffle partitions.
     """
     by = list(by)
-    if materialize:
-        df = df.checkpoint(eager=True)
-    if buckets is None:
-        sizes = df.groupBy(*by).count() if by else df.groupBy().count()
-        largest = sizes.agg(F.max("count")).first()[0] or 0
-        buckets = max(1, -(-largest // ROWS_PER_BUCKET))
     o = F.col(order_col)
-    order = [o.desc() if descending else o.asc()] + [F.col(c) for c in tiebreak]
-    if buckets == 1:
-        whole = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(*order) \
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.select(*df.columns, *[F.sum(c).over(whole).alias(f"{prefix}{c}") for c in value_cols])
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = (df.groupBy(*by).agg(
-        F.percentile_approx(o, fractions, 10 * buckets).alias("_bounds")) if by else
-        df.agg(F.percentile_approx(o, fractions, 10 * buckets).alias("_bounds")))
-    keyed = join_on_keys(df, bounds, by, "left")
-    bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < o))
-    keyed = keyed.withColumn("_bucket", bucket).drop("_bounds")
+    order = [o.desc() if descending else o.asc()] + [F.col(c).asc() for c in tiebreak]
+    ranges = [F.col(c).asc() for c in by] + order
+    dealt = df.repartitionByRange(buckets, *ranges) if buckets else df.repartitionByRange(*ranges)
+    # Stored, since the branches below must see the same ranges.
+    keyed = dealt.withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
 
     totals = keyed.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
-    bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    wb = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(bucket_order)
-    offsets = totals.select(
-        *by, "_bucket",
-        *[F.coalesce(F.sum(f"_t_{c}").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-          .alias(f"_o_{c}") for c in value_cols])
-
-    withoff = join_on_keys(keyed, offsets, [*by, "_bucket"], "left")
+    before = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy("_bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                              for c in value_cols])
     inner = Window.partitionBy(*by, "_bucket").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return withoff.select(
+    return join_on_keys(keyed, offsets, [*by, "_bucket"], "left").select(
         *df.columns,
         *[(F.col(f"_o_{c}") + F.sum(c).over(inner)).alias(f"{prefix}{c}") for c in value_cols])
 
 
 def exact_quantile(df: DataFrame, value_col: str, q: float, by: Sequence[str] = (),
-                   buckets: int | None = DEFAULT_BUCKETS, out_col: str = "quantile") -> DataFrame:
+                   buckets: int | None = None, out_col: str = "quantile") -> DataFrame:
     """Exact linearly interpolated quantile of non-null ``value_col`` per group.
 
     Returns one row per group with ``out_col`` and ``n`` (values counted).
@@ -92,7 +69,7 @@ def exact_quantile(df: DataFrame, value_col: str, q: float, by: Sequence[str] =
     v = F.col(value_col)
     counts = (df.where(v.isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
               .checkpoint(eager=True))
-    ranked = running_totals(counts, by, "_v", ["_c"], buckets=buckets, materialize=False)
+    ranked = running_totals(counts, by, "_v", ["_c"], buckets=buckets)
     sizes = counts.groupBy(*by).agg(F.sum("_c").alias("n")) if by else \
         counts.agg(F.sum("_c").alias("n"))
     h = F.lit(float(q)) * (F.col("n") - 1)

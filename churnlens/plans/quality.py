@@ -24,7 +24,8 @@ def orders_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     raw = tables.read_purchases(spark, data_dir)
     cols = ingest.PURCHASE_COLUMNS
-    copies = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    # Read by the row counts and the order counts: one scan and one shuffle for both.
+    copies = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
     rows_by_month = copies.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
         F.sum("_n").alias("raw_rows"), F.sum(F.col("_n") - 1).alias("resent_rows"))
 
@@ -33,7 +34,7 @@ def orders_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.struct("ingested_at", *payload)).alias("_b"), F.count(F.lit(1)).alias("_versions"))
     newest = per_order.select("order_id", "_versions", *[F.col("_b")[c].alias(c) for c in cols if c != "order_id"])
     newest = newest.withColumn("order_month", F.trunc("order_date", "month")) \
-        .withColumn("_reason", ingest.quarantine_reason())
+        .withColumn("_reason", ingest.quarantine_reason()).checkpoint(eager=True)
     clean = F.col("_reason").isNull()
     late = F.col("ingested_at") >= F.to_timestamp(F.date_add("order_date", LATE_AFTER_DAYS))
     orders_by_month = newest.groupBy("order_month").agg(

@@ -95,9 +95,7 @@ def test_running_totals_are_exact_across_buckets(spark):
     assert sorted((r.v, r.cum_c) for r in rows) == [(i, 1000 - i) for i in range(1000)]
 
 
-def test_auto_bucket_count_splits_large_groups(spark, monkeypatch):
-    from churnlens.operators import ranking
-    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 50)
+def test_default_ranges_split_large_groups(spark):
     rnd = random.Random(11)
     rows = [(g, round(rnd.random(), 3), rnd.randint(0, 1)) for g in ("x", "y") for _ in range(400)]
     df = spark.createDataFrame(rows, "g string, proba double, label int")
@@ -107,3 +105,9 @@ def test_auto_bucket_count_splits_large_groups(spark, monkeypatch):
         y = [r[2] for r in rows if r[0] == g]
         assert got[g].roc_auc == pytest.approx(_brute_auc(s, y), rel=1e-12)
         assert got[g].average_precision == pytest.approx(_brute_ap(s, y), rel=1e-12)
+
+
+def test_equal_values_are_spread_by_their_tiebreak(spark):
+    df = spark.range(20000).select("id", F.lit(1.0).alias("v"), F.lit(1).cast("bigint").alias("c"))
+    out = running_totals(df, [], "v", ["c"], descending=True, tiebreak=["id"], buckets=16)
+    assert out.where(F.col("cum_c") != F.col("id") + 1).count() == 0
