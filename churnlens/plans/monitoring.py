@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from churnlens.functions.dates import week_start
+from churnlens.functions.dates import month_starts, week_start
+from churnlens.operators import maturity
 from churnlens.operators import monitoring as mon
 from churnlens.operators import service as svc
 from churnlens.operators.features import BASE_FEATURES
+from churnlens.operators.ranking import exact_quantile
 from churnlens.plans import features as fjobs
 from churnlens.plans import training as tjobs
 from churnlens.plans import warehouse as wh
@@ -21,6 +23,9 @@ DRIFT_CURRENT = dt.date(2025, 5, 1)
 RETRAIN_SNAPSHOT = dt.date(2025, 5, 1)
 RETRAIN_VERSION = "v4"
 NUMERIC_DRIFT_FEATURES = BASE_FEATURES + ["share_Accesorio", "share_Cerveza", "share_Destilado", "share_Vino"]
+LABEL_WAITS = (0, 7, 30, 60, 120)
+# Business floors of the live metrics.
+METRIC_FLOORS = {"precision_top10": 0.9, "recall_top10": 0.1}
 LOGGED_FEATURES = ["freq_180", "spend_total", "recency_days", "tenure_days"]
 
 
@@ -61,7 +66,6 @@ def service_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = lines.where(F.col("endpoint").isin(list(svc.PREDICTION_ENDPOINTS)))
     avail = svc.availability(lines).select("day", "availability")
     errs = svc.error_counts(pred, ["day"]).select("day", "requests", "error_rate")
-    from churnlens.operators.ranking import exact_quantile
     p95 = exact_quantile(pred, "latency_ms", 0.95, ["day"], out_col="p95_latency_ms").drop("n")
     report = (days.join(avail, "day", "left").join(errs, "day", "left").join(p95, "day", "left")
               .select("day", "availability", F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
@@ -69,7 +73,8 @@ def service_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("p95_latency_ms") <= F.lit(svc.P95_TARGET_MS)).alias("latency_target_met")))
     path = f"{warehouse(spark, data_dir)}/service_health_report"
     sinks.replace_partitions(report.withColumn("report_day", F.col("day")), path, ["report_day"])
-    return spark.read.parquet(path).select("day", "availability", "requests", "p95_latency_ms", "error_rate",
+    # The table keeps the days of earlier runs; return those of this one.
+    return spark.read.parquet(path).join(days, "day", "left_semi").select("day", "availability", "requests", "p95_latency_ms", "error_rate",
                                            "latency_target_met")
 
 
@@ -102,12 +107,12 @@ def attach_outcomes(spark: SparkSession, data_dir: str, data_end=DATA_END) -> Da
 
 
 def performance_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    outcomes = attach_outcomes(spark, data_dir)
-    return mon.performance_by_period(outcomes)
+    # Both the ranking metrics and the counts read the outcomes; compute them once.
+    return mon.performance_by_period(attach_outcomes(spark, data_dir).checkpoint(eager=True))
 
 
 def model_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    perf = performance_by_period(spark, data_dir)
+    perf = performance_by_period(spark, data_dir).checkpoint(eager=True)  # one row per month and version
     b = tables.read_model_bundles(spark, data_dir).select(
         F.col("version").alias("model_version"), "holdout_pr_auc", "holdout_recall_top10")
     rep = perf.join(b, "model_version", "left").select(
@@ -119,7 +124,8 @@ def model_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("recall_ratio"))
     path = f"{warehouse(spark, data_dir)}/model_performance_report"
     sinks.replace_partitions(rep.withColumn("report_month", F.col("month")), path, ["report_month"])
-    return spark.read.parquet(path).drop("report_month")
+    # The table keeps the months of earlier runs; return those of this one.
+    return spark.read.parquet(path).join(perf.select("month").distinct(), "month", "left_semi").select(*rep.columns)
 
 
 def calibration_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,12 +173,21 @@ def numeric_drift(spark: SparkSession, data_dir: str, current=DRIFT_CURRENT) ->
         "drifted")
 
 
+def _first_purchases(spark, data_dir, until) -> DataFrame:
+    """Customers with history by ``until``: their first purchase date, region and canal.
+
+    A customer has history at a day when their first purchase is not after it.
+    """
+    first = wh.clean_purchases(spark, data_dir, until=until).groupBy("user_id").agg(
+        F.min("order_date").alias("first_date"))
+    return first.join(wh.clean_users(spark, data_dir).select("user_id", "region", "canal"), "user_id")
+
+
 def categorical_drift(spark: SparkSession, data_dir: str, current=DRIFT_CURRENT) -> DataFrame:
-    users = wh.clean_users(spark, data_dir).select("user_id", "region", "canal")
-    base = fjobs.feature_table(spark, data_dir).select("user_id").join(users, "user_id", "left")
-    cur = fjobs.monthly_frame(spark, data_dir, [current]).select("user_id").join(users, "user_id", "left")
-    cols = ["region", "canal"]
-    return mon.compare_mix(mon.level_mix(base, cols), mon.level_mix(cur, cols), ["column_name", "level"])
+    """Share of each region and canal level among the customers with history, then and now."""
+    base = fjobs.TRAINING_SNAPSHOT
+    return mon.mix_shift(_first_purchases(spark, data_dir, max(base, current)), ["region", "canal"],
+                         F.col("first_date") <= F.lit(base), F.col("first_date") <= F.lit(current))
 
 
 def drift_report(spark: SparkSession, data_dir: str, current=DRIFT_CURRENT) -> DataFrame:
@@ -203,7 +218,7 @@ def live_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_mix_drift(spark: SparkSession, data_dir: str,
                        baseline=(dt.date(2024, 6, 1), dt.date(2024, 11, 30)),
                        current=(dt.date(2025, 1, 1), dt.date(2025, 6, 30))) -> DataFrame:
-    orders = wh.clean_purchases(spark, data_dir, until=max(baseline[1], current[1]))
+    orders = wh.clean_purchases(spark, data_dir, until=max(baseline[1], current[1]), since=min(baseline[0], current[0]))
     d = F.col("order_date")
     side = (F.when(d.between(F.lit(baseline[0]), F.lit(baseline[1])), F.lit("b"))
             .when(d.between(F.lit(current[0]), F.lit(current[1])), F.lit("c")))
@@ -211,7 +226,6 @@ def category_mix_drift(spark: SparkSession, data_dir: str,
               .where(F.col("side").isNotNull()).groupBy("category")
               .agg(F.count_if(F.col("side") == "b").alias("baseline_orders"),
                    F.count_if(F.col("side") == "c").alias("current_orders")))
-    from pyspark.sql import Window
     w = Window.partitionBy(F.lit(0))
     tb, tc = F.sum("baseline_orders").over(w), F.sum("current_orders").over(w)
     return counts.select(
@@ -226,3 +240,48 @@ def score_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.groupBy("week_start", "model_version").agg(
         F.count(F.lit(1)).alias("predictions"), F.avg("proba_churn").alias("mean_proba"),
         F.avg((F.col("riesgo") == "ALTO").cast("double")).alias("alto_share"))
+
+
+def feature_drift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly drift of the model inputs per region and canal since the training snapshot."""
+    snaps = fjobs.monthly_snapshots_table(spark, data_dir).where(
+        F.col("snapshot_date") >= F.lit(fjobs.TRAINING_SNAPSHOT))
+    users = wh.clean_users(spark, data_dir).select("user_id", "region", "canal")
+    drift = mon.segment_drift(snaps.select("snapshot_date", "user_id", *NUMERIC_DRIFT_FEATURES)
+                              .join(users, "user_id", "left"),
+                              NUMERIC_DRIFT_FEATURES, ["region", "canal"], fjobs.TRAINING_SNAPSHOT)
+    return drift.select("snapshot_date", "region", "canal", "feature", "baseline_customers", "current_customers",
+                        "baseline_mean", "baseline_sd", "current_mean", "current_sd", "mean_shift", "sd_ratio",
+                        "drifted", "first_drift")
+
+
+def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether callers send the inputs that the warehouse holds, per month, version and feature."""
+    return mon.serving_skew(_dedup_log(spark, data_dir), wh.clean_purchases(spark, data_dir),
+                            wh.clean_users(spark, data_dir))
+
+
+def retrain_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and served version: drifted inputs, unseen levels and metrics below the business floor."""
+    bundles = tables.read_model_bundles(spark, data_dir).select(
+        F.col("version").alias("model_version"), F.col("snapshot_date").alias("trained_on"))
+    served = (performance_by_period(spark, data_dir).join(bundles, "model_version")
+              .withColumn("month_end", F.last_day("month")).checkpoint(eager=True))
+    # One row per month and version.
+    days = sorted({d for r in served.select("trained_on", "month_end").distinct().collect() for d in r})
+    if not days:
+        days = [fjobs.TRAINING_SNAPSHOT]
+    moments = mon.moment_stats(fjobs.monthly_frame(spark, data_dir, days, label=False), NUMERIC_DRIFT_FEATURES,
+                               ["snapshot_date"])
+    customers = _first_purchases(spark, data_dir, days[-1]).checkpoint(eager=True)
+    levels = mon.first_seen_levels(customers, wh.clean_purchases(spark, data_dir, until=days[-1]), ["region", "canal"])
+    return mon.retrain_triggers(served, moments.checkpoint(eager=True), customers, levels, days, ["region", "canal"],
+                                METRIC_FLOORS)
+
+
+def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many churn labels are still wrong at several delays after the horizon closes."""
+    prepare(spark)
+    return maturity.label_maturity(tables.read_purchases(spark, data_dir),
+                                   month_starts(fjobs.MONTHLY_FIRST, fjobs.MONTHLY_LAST), LABEL_WAITS,
+                                   fjobs.HORIZON_DAYS)

@@ -4,6 +4,7 @@ versioned bundle."""
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 import uuid
 
@@ -20,6 +21,7 @@ from churnlens.sources import sinks
 SEED = 42
 TEST_SIZE = 0.25
 FOLDS = 3
+CADENCE_SNAPSHOTS = (dt.date(2024, 7, 1), dt.date(2024, 10, 1), dt.date(2025, 1, 1))
 
 
 def model_features(manifest: dict) -> list[str]:
@@ -45,9 +47,8 @@ def stratified_folds(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAINING
                                      FOLDS, seed)
 
 
-def _split_tables(spark, data_dir, snapshot, seed=SEED):
+def _split_tables(table, seed=SEED):
     """Feature rows with their split, materialised once for the fits."""
-    table = fjobs.feature_table(spark, data_dir, snapshot)
     split = sampling.stratified_split(table, "user_id", "churn_30d", TEST_SIZE, seed)
     joined = table.join(split.select("user_id", "split"), "user_id").checkpoint(eager=True)
     return joined.where(F.col("split") == "train").drop("split"), \
@@ -68,7 +69,7 @@ def fit_logistic(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAINING_SNA
 
 def _holdout_scores(spark, data_dir, name, snapshot) -> DataFrame:
     manifest = fjobs.feature_manifest(spark, data_dir, snapshot)
-    train, test = _split_tables(spark, data_dir, snapshot)
+    train, test = _split_tables(fjobs.feature_table(spark, data_dir, snapshot))
     cand = models.fit_candidate(name, train, model_features(manifest))
     return cand.probability(test, "proba_churn").select("user_id", "churn_30d", "proba_churn")
 
@@ -81,26 +82,27 @@ def fit_gbt(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAINING_SNAPSHOT
     return _holdout_scores(spark, data_dir, "GBM", snapshot)
 
 
-def _calibrated(spark, data_dir, name, snapshot, train, seed=SEED):
-    manifest = fjobs.feature_manifest(spark, data_dir, snapshot)
+def _calibrated(name, train, feature_cols, seed=SEED):
     folds = sampling.stratified_folds(train, "user_id", "churn_30d", FOLDS, seed)
-    return models.fit_calibrated(name, train, folds, model_features(manifest), k=FOLDS)
+    return models.fit_calibrated(name, train, folds, feature_cols, k=FOLDS)
 
 
 def fit_calibrated(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAINING_SNAPSHOT,
                    name: str = "LogReg") -> DataFrame:
     """Holdout probabilities of one candidate with three-fold isotonic calibration."""
-    train, test = _split_tables(spark, data_dir, snapshot)
-    model = _calibrated(spark, data_dir, name, snapshot, train)
+    cols = model_features(fjobs.feature_manifest(spark, data_dir, snapshot))
+    train, test = _split_tables(fjobs.feature_table(spark, data_dir, snapshot))
+    model = _calibrated(name, train, cols)
     return (model.transform(test).select("user_id", "churn_30d", "proba_churn")
             .withColumn("model_name", F.lit(name)))
 
 
-def _leaderboard(spark, data_dir, snapshot, candidates=models.CANDIDATES):
-    train, test = _split_tables(spark, data_dir, snapshot)
+def _leaderboard(table, feature_cols, candidates=models.CANDIDATES):
+    spark = table.sparkSession
+    train, test = _split_tables(table)
     fitted, scored, rows = {}, {}, []
     for pos, name in enumerate(candidates):
-        model = _calibrated(spark, data_dir, name, snapshot, train)
+        model = _calibrated(name, train, feature_cols)
         s = model.transform(test).select("user_id", "churn_30d", "proba_churn").checkpoint(eager=True)
         m = metrics.ranking_metrics(s, "proba_churn", "churn_30d").first()
         fitted[name], scored[name] = model, s
@@ -114,7 +116,8 @@ def _leaderboard(spark, data_dir, snapshot, candidates=models.CANDIDATES):
 
 def model_leaderboard(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAINING_SNAPSHOT) -> DataFrame:
     """The three calibrated candidates ranked by holdout average precision."""
-    return _leaderboard(spark, data_dir, snapshot)[0]
+    cols = model_features(fjobs.feature_manifest(spark, data_dir, snapshot))
+    return _leaderboard(fjobs.feature_table(spark, data_dir, snapshot), cols)[0]
 
 
 def bundles_root(spark: SparkSession, data_dir: str) -> str:
@@ -144,7 +147,7 @@ def train_churn_model(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAININ
         raise FileExistsError(f"bundle version {version!r} already exists")
     fjobs.build_feature_table(spark, data_dir, s)
     manifest = fjobs.feature_manifest(spark, data_dir, s)
-    board, best, fitted, scored, train, test = _leaderboard(spark, data_dir, s)
+    board, best, fitted, scored, train, test = _leaderboard(fjobs.feature_table(spark, data_dir, s), model_features(manifest))
     win = scored[best]
     th = metrics.risk_threshold(win, "proba_churn").first().threshold
     q = metrics.top_risk_quality(win, "proba_churn", "churn_30d", F.lit(th)).first()
@@ -194,3 +197,28 @@ def load_trained_bundle(spark: SparkSession, data_dir: str, version: str):
     manifest = json.loads(spark.read.text(f"{root}/manifest").first()[0])
     return manifest, models.CalibratedModel.load(spark, f"{root}/{manifest['model']}")
 
+
+def retraining_cadence(spark: SparkSession, data_dir: str, trained_on=CADENCE_SNAPSHOTS,
+                       candidates=models.CANDIDATES) -> DataFrame:
+    """Quality, month by month, of models trained at past snapshots.
+
+    Each model is chosen and given its threshold as in ``train_churn_model``, then
+    scores every later monthly snapshot.  No version is registered.
+    """
+    snapshots = fjobs.monthly_snapshots_table(spark, data_dir)
+    cols = [c for c in fjobs.MONTHLY_COLUMNS if c not in ("snapshot_date", "user_id", "signup_date", "last_date",
+                                                          "churn_30d")]
+    on = F.col("snapshot_date")
+    followed = []
+    for t in trained_on:
+        _, best, fitted, scored, _, _ = _leaderboard(snapshots.where(on == F.lit(t)), cols, candidates)
+        threshold = metrics.risk_threshold(scored[best], "proba_churn").first().threshold
+        later = fitted[best].transform(snapshots.where(on > F.lit(t))).select(
+            on.alias("test_snapshot"), "churn_30d", "proba_churn").checkpoint(eager=True)
+        rank = metrics.ranking_metrics(later, "proba_churn", "churn_30d", by=["test_snapshot"])
+        top = metrics.top_risk_quality(later, "proba_churn", "churn_30d", F.lit(threshold), by=["test_snapshot"])
+        followed.append(rank.join(top, "test_snapshot").withColumn("train_snapshot", F.lit(t)))
+    return functools.reduce(DataFrame.unionByName, followed).select(
+        "train_snapshot", "test_snapshot",
+        F.months_between("test_snapshot", "train_snapshot").cast("int").alias("age_months"), "customers",
+        F.col("positives").alias("churners"), "roc_auc", "average_precision", "precision_top10", "recall_top10")

@@ -71,6 +71,12 @@ MODEL_BUNDLES = T.StructType([
     T.StructField("holdout_recall_top10", T.DoubleType()),
 ])
 
+CONTACTS = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("contacted_at", T.TimestampType()),
+    T.StructField("channel", T.StringType()),
+])
+
 BY_TABLE = {
     "users": USERS,
     "purchases": PURCHASES,
@@ -79,4 +85,5 @@ BY_TABLE = {
     "prediction_log": PREDICTION_LOG,
     "service_log": SERVICE_LOG,
     "model_bundles": MODEL_BUNDLES,
+    "contacts": CONTACTS,
 }

@@ -66,3 +66,7 @@ def read_service_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_model_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_bundles")
+
+
+def read_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "contacts")

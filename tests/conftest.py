@@ -6,7 +6,7 @@ import pytest
 from churnlens.session import build_session
 
 TABLES = ["users", "purchases", "feature_requests", "record_requests", "prediction_log",
-          "service_log", "model_bundles"]
+          "service_log", "model_bundles", "contacts"]
 
 
 @pytest.fixture(scope="session")
