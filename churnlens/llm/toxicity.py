@@ -91,11 +91,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows_of_each: int = 4000,
     toxic, clean = (bounded_sample(labels.where(F.col("toxic") == y).select("doc_id", "toxic"), rows_of_each, "doc_id")
                     for y in (1, 0))
     chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.unionByName(clean)), "doc_id")  # twice that at most
-    # Of near copies, which share their rare words, one is enough: else their words look telling.
-    rare = F.filter(F.split("text", r"\s+"), lambda w: F.length(w) >= 10)
-    both = (chosen.withColumn("same", F.coalesce(
-        F.array_min(F.transform(rare, lambda w: F.xxhash64(w))), F.xxhash64("text"))).dropDuplicates(["same", "toxic"])
-        .drop("same").checkpoint())
+    # Of near copies one is enough: else the rare words they share look telling.  They mostly agree in
+    # the least hashes of their long words; several of these, since toxic documents may share one or two.
+    rare = F.slice(F.array_sort(F.array_distinct(F.transform(
+        F.filter(F.split("text", r"\s+"), lambda w: F.length(w) >= 10), lambda w: F.xxhash64(w)))), 1, 4)
+    both = (chosen.withColumn("same", F.when(F.size(rare) == 4, F.xxhash64(rare)).otherwise(F.xxhash64("text")))
+            .dropDuplicates(["same", "toxic"]).drop("same").checkpoint())
     # A quarter doesn't count terms: it sets the 0.5 point, on words that may be new.
     sample = both.where(bucket_of("doc_id", 4) != 0)
     sizes = dict(sample.groupBy("toxic").count().collect())
