@@ -114,9 +114,15 @@ def words_taken(pieces: DataFrame) -> DataFrame:
             .agg(F.sum("words").alias("taken")))
 
 
-def apply_mix(docs: DataFrame, taken: DataFrame) -> DataFrame:
-    """The documents, each as often as the mix takes it (the nearest whole number of times)."""
-    copies = (taken.groupBy("doc_id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
-              .where("copies > 0"))
-    kept = docs.alias("d").join(copies.alias("c"), F.expr("d.doc_id <=> c.doc_id"))
-    return (kept.select("d.*", F.explode(F.expr("sequence(1, copies)")).alias("_copy")).drop("_copy"))
+def apply_mix(docs: DataFrame, sized: DataFrame) -> DataFrame:
+    """The documents, each as often as a mix of ``sized`` takes it (the nearest whole number of times).
+
+    Documents without a word fill no part of a mix and are left out.  Rows that
+    repeat a doc_id share what the mix takes from them evenly.
+    """
+    both = (mix(sized).select("doc_id", F.lit(0).alias("size"), "words")
+            .union(sized.select("doc_id", "size", F.lit(0))))
+    copies = (both.groupBy("doc_id").agg(F.sum("size").alias("size"), F.sum("words").alias("words")).where("size > 0")
+              .withColumn("copies", F.round(F.expr("try_divide(words, size)")).cast("int")).where("copies > 0")
+              .select("doc_id", F.explode(F.expr("sequence(1, copies)"))))
+    return docs.alias("d").join(copies.alias("c"), F.expr("d.doc_id <=> c.doc_id")).select("d.*")

@@ -34,7 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")).checkpoint()
-    return mixing.apply_mix(docs, mixing.words_taken(mixing.mix(sized)))
+    return mixing.apply_mix(docs, sized)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -63,6 +63,20 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(sized.limit(0)).count() == 0
 
 
+def test_documents_are_repeated_as_the_mix_takes_them(spark):
+    rows = [(i, "a", "x " * 5) for i in range(40)] + [(i, "b", "y " * 5) for i in range(50, 450)]
+    rows += [(900, "a", None), (901, None, ""), (None, "a", "x " * 5), (49, "a", "x " * 5), (49, "a", "x " * 5)]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, source string, text string, copies int")
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")).checkpoint()
+    kept = mixing.apply_mix(docs, sized)
+    assert kept.columns == docs.columns
+    times = Counter((r["source"], r["doc_id"]) for r in kept.collect())
+    # "a" is stopped at three times its size; a repeated row counts with its twin.
+    assert all(times["a", i] == 3 for i in [*range(40), None]) and times["a", 49] == 6
+    assert not {900, 901} & {i for _, i in times} and 0 < sum(n for (s, _), n in times.items() if s == "b") < 400
+    assert mixing.apply_mix(docs.limit(0), sized.limit(0)).count() == 0
+
+
 def test_word_count(documents):
     texts = [None, "", " ", "a", " a  b\n\tc d "]
     rows = documents(*enumerate(texts)).select("doc_id", mixing.word_count(F.col("text")).alias("n")).collect()
