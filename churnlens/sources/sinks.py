@@ -16,7 +16,7 @@ next reader or writer of the table.  The files replaced are kept in hidden
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -134,9 +134,29 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
+def _among(column: str, values: Collection) -> Column:
+    """Whether a column has one of the values, null included."""
+    some = F.col(column).isin([v for v in values if v is not None])
+    return F.col(column).isNull() | some if None in values else some
+
+
+def _values(df: DataFrame, column: str) -> set:
+    """Distinct values of a partition column."""
+    return {r[0] for r in df.select(column).distinct().collect()}
+
+
+def rows_of_keys(table: DataFrame, keys: DataFrame, key: Sequence[str], partition_col: str) -> DataFrame:
+    """The rows of a partitioned table whose key is among ``keys``.
+
+    The key column alone tells which partitions hold them; only those are read in full.
+    """
+    found = _values(table.join(keys, list(key), "left_semi"), partition_col)
+    return table.where(_among(partition_col, found)).join(keys, list(key), "left_semi")
+
+
 def merge_newest(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str],
                  version_col: str, partition_col: str, keep: Column | None = None,
-                 competitors: DataFrame | None = None) -> None:
+                 competitors: DataFrame | None = None, settled: bool = False) -> None:
     """Upsert ``batch`` into the partitioned table at ``path``.
 
     For each key the row with the greatest ``version_col`` among the stored row
@@ -146,6 +166,9 @@ def merge_newest(spark: SparkSession, batch: DataFrame, path: str, key: Sequence
     nothing.  ``competitors`` are stored versions kept elsewhere (for
     example the quarantine of a clean table); they take part in choosing the
     newest version of a touched key but are never written here.
+
+    ``settled`` says that a key never changes its partition, as with copies that
+    share their timestamp.  Then only the batch's own partitions are read.
     """
     key = list(key)
     keep_col = keep if keep is not None else F.lit(True)
@@ -164,24 +187,25 @@ def merge_newest(spark: SparkSession, batch: DataFrame, path: str, key: Sequence
 
     stored = stored.select(*cols)
     touched_keys = touched_keys.checkpoint()
-    stored_touched = stored.join(touched_keys, key, "left_semi")
+    if settled:
+        stored = stored.where(_among(partition_col, _values(batch, partition_col)))
+        stored_touched = stored.join(touched_keys, key, "left_semi")
+    else:
+        stored_touched = rows_of_keys(stored, touched_keys, key, partition_col)
     candidates = candidates.unionByName(stored_touched.withColumn("_from_batch", F.lit(False)))
     merged = _newest(candidates, key, version_col)
     winners = merged.where(keep_col).drop("_from_batch")
 
     # Partitions whose content may change: those of the old rows of touched
     # keys and those of the winning rows.
-    affected = (stored_touched.select(partition_col)
-                .union(winners.select(partition_col)).distinct())
-    affected_vals = [r[0] for r in affected.collect()]
-    if not affected_vals:
+    affected = _values(stored_touched.select(partition_col).union(winners.select(partition_col)), partition_col)
+    if not affected:
         return
-    untouched_in_affected = (stored.where(F.col(partition_col).isin(affected_vals))
-                             .join(touched_keys, key, "left_anti"))
+    untouched_in_affected = stored.where(_among(partition_col, affected)).join(touched_keys, key, "left_anti")
     new_content = untouched_in_affected.unionByName(winners).checkpoint(eager=True)
-    present = {r[0] for r in new_content.select(partition_col).distinct().collect()}
+    emptied = affected - _values(new_content, partition_col)
     replace_partitions(new_content, path, [partition_col],
-                       emptied=[f"{partition_col}={v}" for v in set(affected_vals) - present])
+                       emptied=[f"{partition_col}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in emptied])
 
 
 def _newest(df: DataFrame, key: list[str], version_col: str) -> DataFrame:

@@ -41,6 +41,8 @@ def merge_purchases(spark: SparkSession, raw_batch: DataFrame, clean_path: str,
                        "order_month", keep=ingest.quarantine_reason().isNull(), competitors=q_as_clean)
     quarantine = staged.select(*ingest.PURCHASE_COLUMNS, "reason", ingest_month)
     stored_c = sinks.read_if_exists(spark, clean_path)
+    if stored_c is not None:
+        stored_c = sinks.rows_of_keys(stored_c, staged.select("order_id").distinct(), ["order_id"], "order_month")
     c_as_q = (stored_c.select(*ingest.PURCHASE_COLUMNS, F.lit(None).cast("string").alias("reason"), ingest_month)
               if stored_c is not None else None)
     sinks.merge_newest(spark, quarantine, quarantine_path, ["order_id"], "ingested_at", "ingest_month",

@@ -19,7 +19,8 @@ from churnlens.streaming.runner import drain
 
 def _merge_by_request(spark, df: DataFrame, path: str) -> None:
     keyed = df.withColumn("received_date", F.to_date("received_at"))
-    sinks.merge_newest(spark, keyed, path, ["request_id"], "received_at", "received_date")
+    # A retried request keeps its receipt time, so its day is the only one to look in.
+    sinks.merge_newest(spark, keyed, path, ["request_id"], "received_at", "received_date", settled=True)
 
 
 def merge_sparse_batch(spark: SparkSession, batch: DataFrame, bundle: dict, root: str) -> None:

@@ -28,7 +28,7 @@ def hourly_metrics(lines: DataFrame) -> DataFrame:
 def merge_service_batch(spark: SparkSession, batch: DataFrame, lines_path: str, metrics_path: str) -> None:
     """Merge one batch of log lines and refresh the hourly figures of its days."""
     staged = batch.withColumn("day", F.to_date("ts")).checkpoint(eager=True)
-    sinks.merge_newest(spark, staged, lines_path, ["event_id"], "ts", "day")
+    sinks.merge_newest(spark, staged, lines_path, ["event_id"], "ts", "day", settled=True)
     days = [r[0] for r in staged.select("day").distinct().collect()]
     touched = spark.read.parquet(lines_path).where(F.col("day").isin(days))
     sinks.replace_partitions(hourly_metrics(touched.drop("day")).checkpoint(eager=True), metrics_path, ["day"])

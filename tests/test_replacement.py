@@ -47,6 +47,16 @@ def test_merge_drops_an_emptied_partition_only(spark, table):
     assert rows(spark, table) == [(1, "b", 3), (2, "b", 1)]
 
 
+def test_settled_merge_reads_only_the_partitions_of_the_batch(spark, table, tmp_path):
+    for file in (tmp_path / "orders" / "month=b").glob("*.parquet"):
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+        file.write_bytes(b"damaged on purpose")
+    batch = spark.createDataFrame([(1, "a", 3), (4, "a", 1)], "k int, month string, v int")
+    sinks.merge_newest(spark, batch, table, ["k"], "v", "month", settled=True)
+    stored = spark.read.schema("k int, month string, v int").parquet(table).where("month = 'a'")
+    assert sorted(tuple(r) for r in stored.select("k", "v").collect()) == [(1, 3), (4, 1)]
+
+
 def test_checkpoint_folder_is_required(spark, monkeypatch):
     from churnlens import session
     monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda self: None)
