@@ -147,13 +147,7 @@ def test_leaks_and_paraphrases_are_found(spark, documents):
     assert decontamination.find_leaks(documents(*rows), benchmark.limit(0)).count() == 0
 
 
-def test_language_model_equals_plain_counts(documents, monkeypatch):
-    monkeypatch.setattr(language_model, "PARTITION_WORDS", 3000)
-    rng = random.Random(10)
-    rows = [(i, sentence(rng, rng.randrange(1, 80), 300)) for i in range(300)] + [(500, None), (501, " ")]
-    docs = documents(*rows)
-    counts = language_model.count_words(docs, frequent=20)
-    found = {r["doc_id"]: (r["n_words"], r["score"]) for r in language_model.score_documents(docs, counts).collect()}
+def assert_plain_scores(found, rows):
     words = {i: (t or "").split() for i, t in rows}
     single = Counter(w for ws in words.values() for w in ws)
     pairs = Counter(p for ws in words.values() for p in zip(ws, ws[1:]))
@@ -169,4 +163,22 @@ def test_language_model_equals_plain_counts(documents, monkeypatch):
             s = others / (single[u] - n) if others else 0.4 * max(single[w] - n, 0.4) / total
             logs.append(n * log(s))
         assert found[i][0] == len(ws) and np.isclose(found[i][1], sum(logs) / len(ws))
+
+
+def test_language_model_equals_plain_counts(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "PARTITION_WORDS", 3000)
+    rng = random.Random(10)
+    rows = [(i, sentence(rng, rng.randrange(1, 80), 300)) for i in range(300)] + [(500, None), (501, " ")]
+    docs = documents(*rows)
+    for more in {}, {"listed": 900}:  # all words listed, and about half of them
+        counts = language_model.count_words(docs, frequent=20, **more)
+        found = language_model.score_documents(docs, counts).collect()
+        assert_plain_scores({r["doc_id"]: (r["n_words"], r["score"]) for r in found}, rows)
     assert language_model.score_documents(docs.limit(0)).count() == 0
+
+
+def test_language_model_counts_many_words_apart(documents):
+    rng = random.Random(11)
+    rows = [(i, sentence(rng, 1000, 400000)) for i in range(400)]
+    found = language_model.score_documents(documents(*rows)).collect()
+    assert_plain_scores({r["doc_id"]: (r["n_words"], r["score"]) for r in found}, rows)
