@@ -1,9 +1,9 @@
 """Search of a corpus for benchmark passages, also paraphrased ones.
 
 Benchmark passages become TF-IDF vectors, with document counts over the whole
-corpus, and a randomised SVD of their matrix gives a space of few dimensions.
+corpus outside the passages' own occurrences, and a randomised SVD of their matrix gives a space of few dimensions.
 Every window of every document is folded into that space; the passages of high
-cosine are candidates.  A candidate counts as a leak when a longest common
+cosine are candidates, and those of common words wherever a run of them stands.  A candidate counts as a leak when a longest common
 subsequence finds enough of the passage's telling words in order; below a clear
 majority the end of the passage, its answer, must be there as well.
 """
@@ -35,6 +35,8 @@ LEAST = 0.2
 ITEMS_A_PASS = 20_000
 #: A word in more than this share of the documents tells nothing and hardly weighs.
 COMMON = 0.02
+#: Words of a run that makes a passage of common words a candidate.  A passage found to ``PLAIN`` has such a run.
+RUN = 5
 
 _APART = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
@@ -44,6 +46,47 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_APART).split()
 
 
+def _runs(ids: np.ndarray, *steps: int) -> np.ndarray:
+    """A 64-bit key for each place, of the ids there and so many places on."""
+    size = max(len(ids) - max(steps), 0)
+    key = ids[:size].astype(np.uint64)
+    for step in steps:
+        key = (key ^ key >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + ids[step:step + size].astype(np.uint64)
+    return key
+
+
+class _Keys:
+    """A set of 64-bit keys; a table of bits spares most searches."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys = np.unique(keys)
+        self.maybe = np.zeros(1 << 22, bool)
+        self.maybe[self._cell(self.keys)] = True
+
+    @staticmethod
+    def _cell(keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(42)).astype(np.int64)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where the keys in the set stand."""
+        at = np.flatnonzero(self.maybe[self._cell(keys)])
+        if not len(at):
+            return at
+        near = np.minimum(np.searchsorted(self.keys, keys[at]), len(self.keys) - 1)
+        return at[self.keys[near] == keys[at]]
+
+
+#: Three words within four, in order: what a copy keeps though one word in three is replaced.
+_TRIPLES = (1, 2), (1, 3), (2, 3)
+
+
+def _own_triples(passages: list[list[int]]) -> _Keys:
+    """Triples of words that only one passage has.  What several share is common speech."""
+    each = [np.unique(np.concatenate([_runs(np.array(ws), *steps) for steps in _TRIPLES])) for ws in {*map(tuple, passages)}]
+    keys, n = np.unique(np.concatenate(each), return_counts=True)
+    return _Keys(keys[n == 1])
+
+
 @dataclass
 class Passages:
     """What a task needs to search for a set of benchmark passages."""
@@ -68,6 +111,12 @@ class Passages:
         self.fold_and_count = np.hstack([self.fold, self.telling[:, None]]).astype(np.float32)
         self.whole = [_masks(p) for p in picked]
         self.answer = [_masks(p[-max(1, len(p) // 4):]) for p in picked]
+        self.runs: dict[int, dict[int, list[int]]] = {}  # by length and key, the passages of common words
+        for item in np.flatnonzero(self.plain):
+            size = min(RUN, len(ids[item]))
+            for key in {*_runs(np.array(ids[item]), *range(1, size)).tolist()} if size > 1 else {ids[item][0]}:
+                self.runs.setdefault(size, {}).setdefault(key, []).append(int(item))
+        self.run_keys = {size: _Keys(np.array([*runs], np.uint64)) for size, runs in self.runs.items()}
 
     def found_in(self, text: str | None) -> list:
         """The items that a text holds, in their order."""
@@ -84,6 +133,10 @@ class Passages:
         # The cosine of a passage with few telling words drowns in its neighbours' words; these words find it.
         few = self.plain & (self.needed > 0)
         near = ((cosine >= MIN_COSINE) & (telling >= LEAST * self.needed)) | (few & (telling >= LIKELY * self.needed))
+        for size, keys in self.run_keys.items():
+            run = _runs(ids[places], *range(1, size)) if size > 1 else ids[places].astype(np.uint64)
+            for at in keys.places(run):
+                near[min(places[at] // HALF, len(near) - 1), self.runs[size][int(run[at])]] = True
         found: set[int] = set()
         for window, item in zip(*np.nonzero(near)):
             if item not in found:
@@ -119,13 +172,27 @@ def _common(passage: tuple[int, dict[int, int]], region: list[int]) -> float:
     return 1 - rest.bit_count() / size
 
 
-def _document_counts(docs: DataFrame, terms: dict[bytes, int]) -> np.ndarray:
-    """For each term the number of documents with it, and at the end the number of documents."""
+def _document_counts(docs: DataFrame, terms: dict[bytes, int], passages: list[list[bytes]]) -> np.ndarray:
+    """For each term the number of documents with it, and at the end the number of documents.
+
+    Words in the order of a passage don't count: else a passage that is copied
+    often would seem to be common speech.
+    """
+    own = _own_triples([[terms[w] for w in ws] for ws in passages])
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                total[[terms[w] for w in terms.keys() & set(words_of(text))]] += 1
+                words = words_of(text)
+                ids = np.fromiter(map(terms.get, words, repeat(-1)), np.int64, len(words))
+                ids = ids[ids >= 0]
+                copied = np.zeros(len(ids), bool)
+                for steps in _TRIPLES:
+                    at = own.places(_runs(ids, *steps))
+                    for step in (0, *steps):
+                        copied[at + step] = True
+                total[np.unique(ids[~copied])] += 1
             total[-1] += len(batch)
         yield pd.DataFrame({"term": np.flatnonzero(total), "n": total[total > 0]})
 
@@ -173,7 +240,7 @@ def prepare(docs: DataFrame, benchmark: DataFrame) -> list[Passages]:
         if not rows:
             continue
         terms = {t: k for k, t in enumerate(sorted({w for _, ws in rows for w in ws}))}
-        counts = _document_counts(docs, terms)
+        counts = _document_counts(docs, terms, [r[1] for r in rows])
         telling = counts[:-1] <= np.maximum(COMMON * counts[-1], 3)
         idf = np.where(telling, np.log((counts[-1] + 1) / (counts[:-1] + 1)), 0) + 0.01
         out.append(Passages([r[0] for r in rows], [r[1] for r in rows], terms, idf, telling,

@@ -147,6 +147,21 @@ def test_leaks_and_paraphrases_are_found(spark, documents):
     assert decontamination.find_leaks(documents(*rows), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_into_many_documents_are_found(spark, documents):
+    rng = random.Random(12)
+    words = sentence(rng, 40, 20000).split()
+    common = "it is what it was and so it will be for all of us".split()
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(common)), (3, sentence(rng, 30, 20000))],
+                                      "item_id long, text string")
+    reworded = " ".join(w if k % 4 else f"new{k}" for k, w in enumerate(words))
+    rare = benchmark.where("item_id = 3").first()["text"].split()[0]
+    rows = [(i, f"{' '.join(rng.sample(common, 14))} {sentence(rng, 200, 20000)}") for i in range(300)]
+    rows[:60] = [(i, f"{t} {reworded if i % 2 else ' '.join(words)}") for i, t in rows[:60]]
+    rows[60:70] = [(i, f"{t} {rare} {' '.join(common)} {rare}") for i, t in rows[60:70]]
+    found = decontamination.find_leaks(documents(*rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 1 if i < 60 else 2) for i in range(70)}
+
+
 def assert_plain_scores(found, rows):
     words = {i: (t or "").split() for i, t in rows}
     single = Counter(w for ws in words.values() for w in ws)
