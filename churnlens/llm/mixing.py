@@ -5,7 +5,9 @@ i * golden ratio mod 1; the cumulative target shares say which source owns that
 point.  The points fill the unit interval evenly, so every stretch of the mix,
 not only the whole, is near its targets.  A source's documents are shuffled by a
 hash and laid end to end; its r-th slot takes the r-th block of that stream, from
-the start again when the stream is used up.
+the start again when the stream is used up.  Each source gets as many blocks as its
+target needs, the last one cut to the words still due; blocks for which it owns no
+point share the slots of others.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.tables import with_running_total
 
-#: Slots of a mix.  A source's share is off by a few slots at most.
+#: Slots of a mix.
 SLOTS = 1 << 17
 GOLDEN = 0.6180339887498949
 #: Most often that a document may be taken.
@@ -58,9 +60,9 @@ def source_targets(sized: DataFrame, repeats: int = REPEATS) -> DataFrame:
 
 
 def schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """The mix's slots: ``slot``, ``source``, ``rank`` among the source's slots, ``block_words``.
+    """The mix's blocks: ``slot``, ``source``, ``rank`` among the source's blocks, ``block_words``.
 
-    It has ``slots`` rows at most, at any size of the corpus.
+    It has at most one row for each slot and one for each source, at any size of the corpus.
     """
     every = Window.partitionBy(F.lit(0))
     upto = every.orderBy(F.col("source").asc_nulls_last())
@@ -68,14 +70,24 @@ def schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
              .withColumn("upper", F.sum("target").over(upto) / F.sum("target").over(every))
              .agg(F.sort_array(F.collect_list(F.struct("upper", "source"))).alias("edges"),
                   F.sum("target").alias("total")))
-    return (targets.sparkSession.range(slots).withColumnRenamed("id", "slot")
-            .join(F.broadcast(edges))
-            .withColumn("block_words", F.greatest(F.ceil(F.col("total") / slots), F.lit(1)))
-            .where("slot * block_words < total")
-            .withColumn("point", (F.col("slot") * GOLDEN) % 1.0)
-            .withColumn("owner", F.expr("coalesce(filter(edges, e -> e.upper > point)[0], element_at(edges, -1))"))
-            .select("slot", F.col("owner.source").alias("source"), "block_words")
-            .withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1))
+    drawn = (targets.sparkSession.range(slots).withColumnRenamed("id", "slot")
+             .join(F.broadcast(edges))
+             .withColumn("block_words", F.greatest(F.ceil(F.col("total") / slots), F.lit(1)))
+             .where("slot * block_words < total")
+             .withColumn("point", (F.col("slot") * GOLDEN) % 1.0)
+             .withColumn("owner", F.expr("coalesce(filter(edges, e -> e.upper > point)[0], element_at(edges, -1))"))
+             .select("slot", F.col("owner.source").alias("source"))
+             .withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1))
+    due = (targets.where("target > 0")
+           .select("source", F.round("target").cast("long").alias("due"), F.sum("target").over(every).alias("total"))
+           .withColumn("width", F.greatest(F.ceil(F.col("total") / slots), F.lit(1))).where("due > 0")
+           .withColumn("rank", F.explode(F.expr("sequence(0L, (due - 1) div width)"))))
+    # Sources start at different points, else all small ones would share the same slot.
+    point = ((F.col("b.rank") + 1) * GOLDEN + F.pmod(F.xxhash64("b.source"), F.lit(1 << 20)) / (1 << 20)) % 1.0
+    shared = F.floor(point * F.ceil(F.col("total") / F.col("width")))
+    return (due.alias("b").join(F.broadcast(drawn).alias("d"), F.expr("b.source <=> d.source AND b.rank = d.rank"), "left")
+            .select(F.coalesce("slot", shared).alias("slot"), "b.source", "b.rank",
+                    F.expr("least(width, due - b.rank * width)").alias("block_words")))
 
 
 def mix(sized: DataFrame, slots: int = SLOTS, repeats: int = REPEATS) -> DataFrame:
@@ -89,7 +101,7 @@ def mix(sized: DataFrame, slots: int = SLOTS, repeats: int = REPEATS) -> DataFra
     """
     targets = source_targets(sized, repeats).checkpoint()
     plan = schedule(targets, slots)
-    blocks = F.broadcast(plan)  # ``slots`` rows at most
+    blocks = F.broadcast(plan)  # a row for each slot and source at most
     width = targets.agg(F.greatest(F.ceil(F.sum("target") / slots), F.lit(1)).alias("width"))
     placed = with_running_total(sized.select("doc_id", "source", "size"), F.col("source"), ["doc_id"],
                                 F.col("size"), "start")
@@ -100,9 +112,10 @@ def mix(sized: DataFrame, slots: int = SLOTS, repeats: int = REPEATS) -> DataFra
               .withColumn("first", F.col("turn") * F.col("source_size") + F.col("start"))
               .withColumn("last", F.col("first") + F.greatest("size", F.lit(1)) - 1)
               .withColumn("block", F.explode(F.expr("sequence(first div width, last div width)"))))
-    words = F.least(F.col("last") + 1, (F.col("block") + 1) * F.col("width")) - F.greatest(
+    words = F.least(F.col("last") + 1, F.col("block") * F.col("width") + F.col("block_words")) - F.greatest(
         "first", F.col("block") * F.col("width"))
-    return (spread.alias("s").join(blocks.alias("b"), F.expr("s.source <=> b.source AND s.block = b.rank"), "left")
+    return (spread.alias("s").join(blocks.alias("b"), F.expr(
+        "s.source <=> b.source AND s.block = b.rank AND s.first < b.rank * s.width + b.block_words"), "left")
             .where("slot IS NOT NULL OR turn = 0")
             .select("slot", "doc_id", "s.source", "size", "source_size", "target",
                     F.when(F.col("slot").isNotNull() & (F.col("size") > 0), words).otherwise(0).alias("words")))

@@ -63,6 +63,13 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(sized.limit(0)).count() == 0
 
 
+def test_small_sources_beside_a_large_one_meet_their_targets(spark):
+    rows = [(i, "large", 1000) for i in range(1000)] + [(2000 + i, f"small{i % 12}", 50 + i) for i in range(24)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long").checkpoint()
+    taken = mixing.words_taken(mixing.mix(sized, slots=64)).groupBy("source", "target").agg(F.sum("taken").alias("taken"))
+    assert taken.count() == 13 and all(abs(r["taken"] - r["target"]) <= 0.5 for r in taken.collect())
+
+
 def test_documents_are_repeated_as_the_mix_takes_them(spark):
     rows = [(i, "a", "x " * 5) for i in range(40)] + [(i, "b", "y " * 5) for i in range(50, 450)]
     rows += [(900, "a", None), (901, None, ""), (None, "a", "x " * 5), (49, "a", "x " * 5), (49, "a", "x " * 5)]
