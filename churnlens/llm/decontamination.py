@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 #: Words of a half window; windows overlap by half.
 HALF = 20
+#: Longer passages are looked for in pieces, as a window holds too little of them.
+PIECE = 3 * HALF
 #: Dimensions of the latent space, and columns that hashed words share.
 RANK, COLUMNS = 64, 1 << 15
 MIN_COSINE = 0.45
@@ -100,9 +102,12 @@ class Passages:
 
     def __post_init__(self) -> None:
         self.fold = (self.basis[[zlib.crc32(t) % COLUMNS for t in self.terms]] * self.idf[:, None]).astype(np.float32)
-        latent = np.array([self.fold[[self.terms[w] for w in ws]].sum(0) for ws in self.words], np.float32)
-        self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         ids = [[self.terms[w] for w in ws] for ws in self.words]
+        pieces = [(i, piece) for i, ws in enumerate(ids) for piece in np.array_split(ws, -(-len(ws) // PIECE))]
+        latent = np.array([self.fold[piece].sum(0) for _, piece in pieces], np.float32)
+        self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        self.item_of = np.array([i for i, _ in pieces])
+        self.piece_needed = np.array([self.telling[piece].sum() for _, piece in pieces])
         picked = [[t for t in ws if self.telling[t]] for ws in ids]
         self.needed = np.array([len(p) for p in picked])
         # Too few telling words prove nothing: then all words must be there, nearly in full.
@@ -131,14 +136,17 @@ class Passages:
         windows, telling = np.split(halves[:-1] + halves[1:], [-1], axis=1)
         cosine = windows @ self.latent.T / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
         # The cosine of a passage with few telling words drowns in its neighbours' words; these words find it.
-        few = self.plain & (self.needed > 0)
-        near = ((cosine >= MIN_COSINE) & (telling >= LEAST * self.needed)) | (few & (telling >= LIKELY * self.needed))
+        needed = self.piece_needed
+        few = self.plain[self.item_of] & (needed > 0)
+        near = ((cosine >= MIN_COSINE) & (telling >= LEAST * needed)) | (few & (telling >= LIKELY * needed))
+        window, piece = np.nonzero(near)
+        hits = {*zip(window.tolist(), self.item_of[piece].tolist())}
         for size, keys in self.run_keys.items():
             run = _runs(ids[places], *range(1, size)) if size > 1 else ids[places].astype(np.uint64)
             for at in keys.places(run):
-                near[min(places[at] // HALF, len(near) - 1), self.runs[size][int(run[at])]] = True
+                hits.update((int(places[at]) // HALF, item) for item in self.runs[size][int(run[at])])
         found: set[int] = set()
-        for window, item in zip(*np.nonzero(near)):
+        for window, item in sorted(hits):
             if item not in found:
                 reach = len(self.words[item])
                 region = ids[max(0, window * HALF - reach):(window + 2) * HALF + reach]

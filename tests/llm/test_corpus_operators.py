@@ -169,6 +169,15 @@ def test_leaks_into_many_documents_are_found(spark, documents):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 1 if i < 60 else 2) for i in range(70)}
 
 
+def test_long_passages_are_found(spark, documents):
+    rng = random.Random(13)
+    passage = sentence(rng, 500, 20000)
+    benchmark = spark.createDataFrame([(1, passage), (2, sentence(rng, 40, 20000))], "item_id long, text string")
+    rows = [(i, sentence(rng, 300, 20000)) for i in range(50)]
+    rows[7] = (7, f"{rows[7][1]} {passage} {rows[8][1]}")
+    assert [tuple(r) for r in decontamination.find_leaks(documents(*rows), benchmark).collect()] == [(7, 1)]
+
+
 def assert_plain_scores(found, rows):
     words = {i: (t or "").split() for i, t in rows}
     single = Counter(w for ws in words.values() for w in ws)
