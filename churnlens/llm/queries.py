@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import (decontamination, language, language_model, mixing, pii, quality, sharding, simhash,
-                           tokens, toxicity)
+from churnlens.llm import (decontamination, divergence, language, language_model, mixing, packing, pii, quality, sharding,
+                           simhash, tokens, toxicity)
 from churnlens.llm.tables import bucket_of, read
 
 #: Three regions of two racks of four shards.
@@ -107,3 +107,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a bigram model of all documents predicts each one."""
     return language_model.score_documents(read(spark, data_dir, "documents"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source's words differ from those of the other sources of its language."""
+    return divergence.audit_sources(read(spark, data_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 2048 tokens.
+
+    ``tokenizer`` is a tokenizer file; by default the word vocabulary in the folder
+    that TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        packed = packing.pack_documents(read(spark, data_dir, "documents"), file.read())
+    return packed.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
