@@ -58,13 +58,13 @@ def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
 
         for batch in batches:
             for text in batch["text"]:
-                found.update(runs.findall(text))
+                found.update(runs.findall(text or ""))
                 if len(found) > _HELD:
                     yield table()
                     found.clear()
         yield table()
 
-    return (docs.select("text").where("text IS NOT NULL").mapInPandas(counted, "word binary, n long")
+    return (docs.select("text").mapInPandas(counted, "word binary, n long")
             .groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n"))
             .where(F.col("n") >= min_count))
 
