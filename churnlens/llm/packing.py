@@ -10,6 +10,9 @@ which there is room.  When no whole piece fits, one is cut to fill the rest.
 
 from __future__ import annotations
 
+import os
+import string
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,10 +27,11 @@ from tokenizers import Tokenizer
 #: Bytes of text meant for a group.
 GROUP_BYTES = 1 << 22
 #: Different words whose tokens a task remembers.
-_WORDS = 1 << 18
+_WORDS = 1 << 19
 #: Bytes of tokens that a task hands on at once.
-_HELD = 1 << 24
+_HELD = 1 << 22
 _TOKEN = 4
+_MARKS = string.punctuation.encode()
 
 EXAMPLES = "doc_id long, doc_tokens long, ids binary, loss binary"
 PIECES = "doc_id long, start long, doc_tokens long, ids binary, loss binary"
@@ -72,28 +76,37 @@ class _Piece:
 def encode(docs: DataFrame, tokenizer: str, end: int = 1) -> DataFrame:
     """Examples of the tokens of each text and then the token ``end``; all bear loss.
 
-    ``tokenizer`` is the JSON text of a tokenizer whose tokens never reach over ASCII
-    white space, so the tokens of a word are worked out once.  Null texts are empty.
+    ``tokenizer`` is the JSON text of a tokenizer that lower-cases, parts words at white
+    space and wherever letters meet other characters, and joins punctuation.  The tokens
+    of a word are thus worked out once.  Null texts are empty.
     """
     last = end.to_bytes(_TOKEN, "little")
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, known = Tokenizer.from_str(tokenizer), {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark fills the cores
+        whole, known = Tokenizer.from_str(tokenizer), {}
+        merges = Tokenizer(whole.model)  # all that a word of ASCII letters needs
+
+        def learn(words: set[bytes], model: Tokenizer) -> None:
+            found = model.encode_batch([w.decode(errors="replace") for w in words], add_special_tokens=False)
+            known.update((w, struct.pack(f"<{len(f.ids)}I", *f.ids)) for w, f in zip(words, found))
 
         def tokens(text: bytes) -> bytes:
             words = text.split()
-            if new := list(set(words).difference(known)):
-                if len(known) > _WORDS:
-                    known.clear()
-                    new = list(set(words))
-                found = model.encode_batch([w.decode(errors="replace") for w in new], add_special_tokens=False)
-                known.update(zip(new, (np.array(f.ids, "<u4").tobytes() for f in found)))
+            if len(known) > _WORDS:
+                known.clear()
+            new = set(words).difference(known)
+            parted = {w: (stem.lower(), w[len(stem):]) for w in new if (stem := w.rstrip(_MARKS)).isalpha()}
+            learn(new.difference(parted).union(tail for _, tail in parted.values()).difference(known), whole)
+            learn({stem for stem, _ in parted.values()}.difference(known), merges)
+            known.update((w, known[stem] + known[tail]) for w, (stem, tail) in parted.items())
             return b"".join(map(known.__getitem__, words)) + last
 
         for batch in batches:
-            ids = [tokens(text) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "doc_tokens": [len(i) // _TOKEN for i in ids], "ids": ids,
-                                "loss": None})
+            for rows in np.array_split(np.arange(len(batch)), 1 + batch["text"].str.len().sum() // _HELD):
+                ids = [tokens(text) for text in batch["text"].iloc[rows]]
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[rows].to_numpy(), "doc_tokens": [len(i) // _TOKEN for i in ids],
+                                    "ids": ids, "loss": None})
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInPandas(encoded, EXAMPLES)
 
