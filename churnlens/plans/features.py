@@ -25,7 +25,7 @@ FEATURE_TABLE_COLUMNS = (["user_id", "signup_date", "last_date", "churn_30d"] +
 def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean customer table (one row per customer, level form)."""
     wh.build_clean_users(spark, data_dir)
-    return spark.read.parquet(wh.clean_users_path(spark, data_dir)).select(
+    return sinks.read_written(spark, wh.clean_users_path(spark, data_dir)).select(
         "user_id", "signup_date", "region", "canal")
 
 
@@ -109,7 +109,7 @@ def _manifest_path(spark, data_dir, s: dt.date) -> str:
 
 def _read_snapshot(spark, path: str, s: dt.date, columns) -> DataFrame:
     """One snapshot partition read on its own: snapshots may differ in columns."""
-    return spark.read.parquet(f"{path}/snapshot_date={s.isoformat()}").select(*columns)
+    return sinks.read_written(spark, path, f"snapshot_date={s.isoformat()}").select(*columns)
 
 
 def _read_feature_partition(spark, data_dir, s: dt.date, columns) -> DataFrame:
@@ -135,19 +135,19 @@ def build_feature_table(spark: SparkSession, data_dir: str, snapshot=TRAINING_SN
     manifest = {"snapshot_date": s.isoformat(), "horizon_days": days, "feature_cols": cols,
                 "category_levels": levels["category"], "region_levels": levels["region"],
                 "canal_levels": levels["canal"], "raw": _raw_print(spark, data_dir)}
-    wh._write_text(spark, _manifest_path(spark, data_dir, s), json.dumps(manifest))
+    sinks.write_text(spark, _manifest_path(spark, data_dir, s), json.dumps(manifest))
     return _read_feature_partition(spark, data_dir, s, out_cols)
 
 
 def feature_manifest(spark: SparkSession, data_dir: str, snapshot=TRAINING_SNAPSHOT,
                      days: int = HORIZON_DAYS) -> dict:
     s = as_date(snapshot)
-    text = wh._read_text(spark, _manifest_path(spark, data_dir, s))
+    text = sinks.read_text(spark, _manifest_path(spark, data_dir, s))
     manifest = json.loads(text) if text else None
     if (manifest is None or manifest.get("raw") != _raw_print(spark, data_dir)
             or manifest["horizon_days"] != days):
         build_feature_table(spark, data_dir, s, days)
-        manifest = json.loads(wh._read_text(spark, _manifest_path(spark, data_dir, s)))
+        manifest = json.loads(sinks.read_text(spark, _manifest_path(spark, data_dir, s)))
     return manifest
 
 
@@ -195,14 +195,19 @@ MONTHLY_COLUMNS = (["snapshot_date", "user_id", "signup_date", "last_date", "chu
                    + feat.feature_columns(sorted(CATEGORY_LEVELS), ["Norte", "Sur"], ["Web", "WhatsApp"]))
 
 
+def _monthly_note(spark: SparkSession, data_dir: str, first, last, days: int) -> str:
+    """What stored snapshots were made from."""
+    return json.dumps([str(first), str(last), days, _raw_print(spark, data_dir)])
+
+
 def monthly_feature_snapshots(spark: SparkSession, data_dir: str, first=MONTHLY_FIRST,
                               last=MONTHLY_LAST, days: int = HORIZON_DAYS) -> DataFrame:
     """Labelled features at every month start, fixed columns, one partition per snapshot."""
     snaps = month_starts(first, last)
     path = f"{warehouse(spark, data_dir)}/monthly_feature_snapshots"
-    table = monthly_frame(spark, data_dir, snaps, days)
-    sinks.replace_partitions(table, path, ["snapshot_date"])
-    return (spark.read.parquet(path)
+    note = _monthly_note(spark, data_dir, first, last, days)
+    sinks.replace_partitions(monthly_frame(spark, data_dir, snaps, days), path, ["snapshot_date"], note=note)
+    return (sinks.read_written(spark, path)
             .where(F.col("snapshot_date").isin([F.lit(s) for s in snaps]))
             .select(*MONTHLY_COLUMNS))
 
@@ -222,14 +227,11 @@ def monthly_frame(spark: SparkSession, data_dir: str, snaps, days: int = HORIZON
 
 
 def monthly_snapshots_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored monthly snapshots, built first when missing or stale."""
+    """The stored monthly snapshots, built first when missing, stale or of another horizon."""
     path = f"{warehouse(spark, data_dir)}/monthly_feature_snapshots"
-    marker = path + "/_raw_fingerprint"
-    raw = _raw_print(spark, data_dir)
-    if not (sinks.table_exists(spark, path) and wh._read_text(spark, marker) == raw):
+    if sinks.table_note(spark, path) != _monthly_note(spark, data_dir, MONTHLY_FIRST, MONTHLY_LAST, HORIZON_DAYS):
         monthly_feature_snapshots(spark, data_dir)
-        wh._write_text(spark, marker, raw)
     # The table may hold snapshots of other calls too.
-    return (spark.read.parquet(path)
+    return (sinks.read_written(spark, path)
             .where(F.col("snapshot_date").isin([F.lit(s) for s in month_starts(MONTHLY_FIRST, MONTHLY_LAST)]))
             .select(*MONTHLY_COLUMNS))

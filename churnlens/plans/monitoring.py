@@ -74,7 +74,7 @@ def service_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{warehouse(spark, data_dir)}/service_health_report"
     sinks.replace_partitions(report.withColumn("report_day", F.col("day")), path, ["report_day"])
     # The table keeps the days of earlier runs; return those of this one.
-    return spark.read.parquet(path).join(days, "day", "left_semi").select("day", "availability", "requests", "p95_latency_ms", "error_rate",
+    return sinks.read_written(spark, path).join(days, "day", "left_semi").select("day", "availability", "requests", "p95_latency_ms", "error_rate",
                                            "latency_target_met")
 
 
@@ -84,7 +84,7 @@ def prediction_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     log = tables.read_prediction_log(spark, data_dir).distinct()
     path = f"{warehouse(spark, data_dir)}/prediction_log"
     sinks.replace_table(log, path)
-    return spark.read.parquet(path).select(*tables.read_prediction_log(spark, data_dir).columns)
+    return sinks.read_written(spark, path).select(*tables.read_prediction_log(spark, data_dir).columns)
 
 
 def _dedup_log(spark, data_dir) -> DataFrame:
@@ -125,7 +125,7 @@ def model_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{warehouse(spark, data_dir)}/model_performance_report"
     sinks.replace_partitions(rep.withColumn("report_month", F.col("month")), path, ["report_month"])
     # The table keeps the months of earlier runs; return those of this one.
-    return spark.read.parquet(path).join(perf.select("month").distinct(), "month", "left_semi").select(*rep.columns)
+    return sinks.read_written(spark, path).join(perf.select("month").distinct(), "month", "left_semi").select(*rep.columns)
 
 
 def calibration_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +203,7 @@ def drift_report(spark: SparkSession, data_dir: str, current=DRIFT_CURRENT) -> D
     report = num.unionByName(cat)
     path = f"{warehouse(spark, data_dir)}/drift_report"
     sinks.replace_partitions(report.withColumn("snapshot_date", F.lit(current)), path, ["snapshot_date"])
-    return spark.read.parquet(path).where(F.col("snapshot_date") == F.lit(current)).drop("snapshot_date")
+    return sinks.read_written(spark, path).where(F.col("snapshot_date") == F.lit(current)).drop("snapshot_date")
 
 
 def live_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:

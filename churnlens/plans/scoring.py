@@ -64,7 +64,7 @@ def score_feature_maps(spark: SparkSession, data_dir: str, version: str = SPARSE
     sinks.replace_table(sc.feature_map_rejects(parsed), f"{out}/rejects")
     sinks.replace_table(sc.score_feature_maps(parsed, b), f"{out}/answers")
     parsed.unpersist()
-    return spark.read.parquet(f"{out}/answers")
+    return sinks.read_written(spark, f"{out}/answers")
 
 
 def _parsed_records(spark, data_dir, bundle) -> DataFrame:
@@ -136,7 +136,7 @@ def score_records(spark: SparkSession, data_dir: str, version: str = TYPED_VERSI
     sinks.replace_table(answers, f"{out}/answers")
     append_prediction_log(spark, scored, f"{out}/prediction_log")
     parsed.unpersist()
-    return spark.read.parquet(f"{out}/answers")
+    return sinks.read_written(spark, f"{out}/answers")
 
 
 def bundle_levels(bundle: dict) -> dict:
@@ -168,7 +168,7 @@ def score_customer_base(spark: SparkSession, data_dir: str, version: str = BASE_
     scores = customer_scores(spark, data_dir, version, a)
     path = f"{warehouse(spark, data_dir)}/customer_scores"
     sinks.replace_partitions(scores.withColumn("as_of_date", F.lit(a)), path, ["as_of_date"])
-    return (spark.read.parquet(path).where(F.col("as_of_date") == F.lit(a))
+    return (sinks.read_written(spark, path).where(F.col("as_of_date") == F.lit(a))
             .select("user_id", "proba_churn", "is_top10_risk", "model_version"))
 
 
@@ -265,4 +265,4 @@ def score_with_trained_bundle(spark: SparkSession, data_dir: str, version: str =
         threshold.alias("threshold_top10"), F.lit(version).alias("model_version"), F.lit(s).alias("as_of_date"))
     path = f"{warehouse(spark, data_dir)}/trained_scores/{version}"
     sinks.replace_partitions(scores, path, ["as_of_date"])
-    return spark.read.parquet(path).where(F.col("as_of_date") == F.lit(s)).drop("as_of_date")
+    return sinks.read_written(spark, path).where(F.col("as_of_date") == F.lit(s)).drop("as_of_date")

@@ -126,7 +126,7 @@ def bundles_root(spark: SparkSession, data_dir: str) -> str:
 
 def trained_versions(spark, data_dir) -> list[str]:
     """Versions that are complete: the manifest is written last."""
-    fs, p = wh._fs(spark, bundles_root(spark, data_dir))
+    fs, p = sinks.files(spark, bundles_root(spark, data_dir))
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p)
@@ -166,7 +166,7 @@ def train_churn_model(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAININ
         "holdout_pr_auc": b.average_precision, "holdout_precision_top10": q.precision_top10,
         "holdout_recall_top10": q.recall_top10}
     reports = f"{warehouse(spark, data_dir)}/training_reports/version={version}"
-    fs, at = wh._fs(spark, reports)
+    fs, at = sinks.files(spark, reports)
     if fs.exists(at):
         reports += f"/retry={uuid.uuid4().hex}"
     holdout = win.select("user_id", "proba_churn", F.col("churn_30d").alias("y_true"),
@@ -178,10 +178,8 @@ def train_churn_model(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAININ
     metrics.classification_report(flagged, "churn_30d", "pred").write.mode("errorifexists") \
         .parquet(f"{reports}/classification_report")
     board.write.mode("errorifexists").parquet(f"{reports}/leaderboard")
-    manifest_path = f"{root}/manifest"
-    fs, at = wh._fs(spark, manifest_path)
-    spark.createDataFrame([(json.dumps(bundle_manifest),)], "manifest string").coalesce(1) \
-        .write.mode("append" if fs.exists(at) else "errorifexists").text(manifest_path)
+    sinks.replace_table(spark.createDataFrame([(json.dumps(bundle_manifest),)], "manifest string").coalesce(1),
+                        f"{root}/manifest")
     return spark.createDataFrame(
         [(version, best, float(th), b.roc_auc, b.average_precision, q.precision_top10, q.recall_top10,
           int(train_rows), int(test_rows), len(model_features(manifest)))],
@@ -194,7 +192,7 @@ def load_trained_bundle(spark: SparkSession, data_dir: str, version: str):
     root = f"{bundles_root(spark, data_dir)}/{version}"
     if version not in trained_versions(spark, data_dir):
         raise LookupError(f"trained bundle version {version!r} not found")
-    manifest = json.loads(spark.read.text(f"{root}/manifest").first()[0])
+    manifest = json.loads(sinks.read_written(spark, f"{root}/manifest").first()[0])
     return manifest, models.CalibratedModel.load(spark, f"{root}/{manifest['model']}")
 
 

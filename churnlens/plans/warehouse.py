@@ -3,7 +3,7 @@
 The clean purchase table (partitioned by order month) and the clean customer
 table are built once from the raw exports and reused while the raw files are
 unchanged: a small fingerprint of the raw files (paths, sizes, modification
-times) is stored beside each table.  Jobs then read the clean purchases with a
+times) is stored with each table.  Jobs then read the clean purchases with a
 month predicate, so only the partitions they need are scanned.
 """
 
@@ -20,15 +20,9 @@ from churnlens.session import prepare, warehouse
 from churnlens.sources import sinks, tables
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Paths, sizes and modification times of the files under ``path``."""
-    fs, p = _fs(spark, path)
+    fs, p = sinks.files(spark, path)
     it = fs.listFiles(p, True)
     items = []
     while it.hasNext():
@@ -37,49 +31,10 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return json.dumps(sorted(items))
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _fresh(spark: SparkSession, table: str, marker: str, raw_print: str) -> bool:
-    return sinks.table_exists(spark, table) and _read_text(spark, marker) == raw_print
-
-
 def ingest_root(spark: SparkSession, data_dir: str) -> str:
     return f"{warehouse(spark, data_dir)}/purchases_ingest"
 
 
-def clean_purchases_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{ingest_root(spark, data_dir)}/status=clean"
-
-
-def quarantine_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{ingest_root(spark, data_dir)}/status=quarantined"
-
-
 def clean_users_path(spark: SparkSession, data_dir: str) -> str:
     return f"{warehouse(spark, data_dir)}/clean_users"
 
@@ -91,31 +46,27 @@ def build_clean_purchases(spark: SparkSession, data_dir: str) -> None:
     (clean or quarantined) and order month; each status folder is a table.
     """
     prepare(spark)
+    raw_print = fingerprint(spark, tables.table_path(data_dir, "purchases"))
     raw = tables.read_purchases(spark, data_dir)
     staged = ingest.stage_versions(ingest.newest_versions(raw)).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined")))
-    root = ingest_root(spark, data_dir)
-    sinks.replace_table(staged, root, ["status", "order_month"])
-    _write_text(spark, root + "/_raw_fingerprint",
-                fingerprint(spark, tables.table_path(data_dir, "purchases")))
+    sinks.replace_table(staged, ingest_root(spark, data_dir), ["status", "order_month"], note=raw_print)
 
 
 def build_clean_users(spark: SparkSession, data_dir: str) -> None:
     prepare(spark)
+    raw_print = fingerprint(spark, tables.table_path(data_dir, "users"))
     clean = ingest.clean_users(tables.read_users(spark, data_dir))
-    sinks.replace_table(clean, clean_users_path(spark, data_dir))
-    _write_text(spark, clean_users_path(spark, data_dir) + "/_raw_fingerprint",
-                fingerprint(spark, tables.table_path(data_dir, "users")))
+    sinks.replace_table(clean, clean_users_path(spark, data_dir), note=raw_print)
 
 
 def clean_purchases(spark: SparkSession, data_dir: str, until=None, since=None) -> DataFrame:
     """Clean purchases, optionally pruned to order months from ``since`` to ``until``."""
     prepare(spark)
     root = ingest_root(spark, data_dir)
-    raw_print = fingerprint(spark, tables.table_path(data_dir, "purchases"))
-    if not _fresh(spark, root, root + "/_raw_fingerprint", raw_print):
+    if sinks.table_note(spark, root) != fingerprint(spark, tables.table_path(data_dir, "purchases")):
         build_clean_purchases(spark, data_dir)
-    df = spark.read.parquet(clean_purchases_path(spark, data_dir))
+    df = sinks.read_written(spark, root, "status=clean")
     if until is not None:
         u = as_date(until)
         df = df.where(F.col("order_month") <= F.lit(dt.date(u.year, u.month, 1)))
@@ -128,19 +79,13 @@ def clean_purchases(spark: SparkSession, data_dir: str, until=None, since=None)
 def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     path = clean_users_path(spark, data_dir)
-    raw_print = fingerprint(spark, tables.table_path(data_dir, "users"))
-    if not _fresh(spark, path, path + "/_raw_fingerprint", raw_print):
+    if sinks.table_note(spark, path) != fingerprint(spark, tables.table_path(data_dir, "users")):
         build_clean_users(spark, data_dir)
-    return spark.read.parquet(path)
+    return sinks.read_written(spark, path)
 
 
 def quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose newest version is invalid, with the reason."""
     clean_purchases(spark, data_dir)
     cols = ["order_id", "reason", "ingested_at", "user_id", "order_date", "amount"]
-    path = quarantine_path(spark, data_dir)
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return spark.createDataFrame([], "order_id string, reason string, ingested_at timestamp, "
-                                         "user_id bigint, order_date date, amount double")
-    return spark.read.parquet(path).select(*cols)
+    return sinks.read_written(spark, ingest_root(spark, data_dir), "status=quarantined").select(*cols)

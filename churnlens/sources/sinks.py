@@ -1,47 +1,91 @@
-"""Idempotent writers.
+"""Tables that are always read whole, whatever their writers do.
 
 * ``replace_table`` rewrites a whole table.
 * ``replace_partitions`` rewrites only the partitions present in the data.
+* ``append_rows`` adds rows.
 * ``merge_newest`` upserts rows keyed by a business key, the newest version
   winning, and rewrites only the partitions the batch touches.
 
-Every writer materialises its input with a reliable checkpoint first, so a
-table can be rebuilt from itself.  A new version is written beside the table and
-takes its place only when complete, by renames.  A job that stops before that
-leaves the old version; one that stops between the renames is finished by the
-next reader or writer of the table.  The files replaced are kept in hidden
-``_replaced-*`` folders beside the table, to be removed when no job reads them.
+A write goes to a folder of its own below the table.  A small file then lists the
+folders that make up the new version of the table; it appears in one rename, after all
+data is there.  Readers follow the newest list, so they see one version or the
+next, and a write that breaks off changes nothing.  Files that a list names are never
+moved or changed.  Two replacements or appends at once both count, the later list
+building on the earlier one; merges of one table must not run at the same time.
+
+Every writer materialises its input with a reliable checkpoint first where it reads
+the table itself.  Nothing is deleted: ``unused_folders`` lists what no longer belongs
+to a table, to be removed when no job reads it any more.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
-_EMPTIED, _WHOLE = "_emptied", "_whole"
+#: Each write's folder is named ``written=<id>``, which Spark reads as one more partition column.
+_WRITTEN = "written"
+_VERSIONS = "_versions"
 
 
-def _files(spark: SparkSession, path: str):
+def files(spark: SparkSession, path: str):
+    """The file system of a path, and the path itself."""
     jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jvm.org.apache.hadoop.fs.Path
-
-
-def _beside(path: str, name: str) -> str:
-    """A hidden folder next to a table."""
-    parent, _, table = path.rstrip("/").rpartition("/")
-    return f"{parent}/_{name}-{table}"
-
-
-def _move(fs, source, target) -> None:
-    fs.mkdirs(target.getParent())
-    if not fs.rename(source, target):
-        raise OSError(f"can't move {source} to {target}")
+    at = jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
 
 
-def _partitions(fs, folder, depth: int) -> list:
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file; None if there is none."""
+    fs, at = files(spark, path)
+    if not fs.exists(at):
+        return None
+    stream = fs.open(at)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, at = files(spark, path)
+    out = fs.create(at, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _newest_version(spark: SparkSession, path: str) -> tuple[int, dict | None]:
+    fs, at = files(spark, f"{path}/{_VERSIONS}")
+    if not fs.exists(at):
+        return 0, None
+    numbers = [int(n) for n in (st.getPath().getName() for st in fs.listStatus(at)) if n.isdigit()]
+    if not numbers:
+        return 0, None
+    return max(numbers), json.loads(read_text(spark, f"{path}/{_VERSIONS}/{max(numbers):012d}"))
+
+
+def _switch(spark: SparkSession, path: str, change: Callable[[list[str]], list[str]], schema: StructType,
+            note: str | None) -> None:
+    """Publish the next version of a table, with the folders that ``change`` makes of the present ones."""
+    while True:
+        number, version = _newest_version(spark, path)
+        folders = change(version["folders"] if version else [])
+        waiting = f"{path}/{_VERSIONS}/new-{uuid.uuid4().hex}"
+        write_text(spark, waiting, json.dumps({"folders": folders, "schema": schema.json(), "note": note}))
+        fs, source = files(spark, waiting)
+        target = files(spark, f"{path}/{_VERSIONS}/{number + 1:012d}")[1]
+        if not fs.exists(target) and fs.rename(source, target):
+            return
+
+
+def _partitions(fs, folder, depth: int) -> list[str]:
     """Folders of partition values below ``folder``, as relative names."""
     if depth == 0:
         return [""]
@@ -49,60 +93,57 @@ def _partitions(fs, folder, depth: int) -> list:
             if st.isDirectory() and "=" in st.getPath().getName() for rest in _partitions(fs, st.getPath(), depth - 1)]
 
 
-def finish_replacement(spark: SparkSession, path: str) -> None:
-    """Put a complete new version in its place; does nothing when none waits."""
-    fs, at = _files(spark, path)
-    ready = _beside(path, "ready")
-    if not fs.exists(at(ready)):
-        return
-    aside = f"{_beside(path, 'replaced')}-{uuid.uuid4().hex}"
-    if fs.exists(at(f"{ready}/{_WHOLE}")):
-        if fs.exists(at(path)):
-            _move(fs, at(path), at(aside))
-        _move(fs, at(ready), at(path))
-        return
-    depth = int(next(st.getPath().getName() for st in fs.listStatus(at(ready))
-                     if st.getPath().getName().startswith("_depth")).removeprefix("_depth"))
-    for part in _partitions(fs, at(ready), depth):
-        if fs.exists(at(f"{path}/{part}")):
-            _move(fs, at(f"{path}/{part}"), at(f"{aside}/{part}"))
-        if fs.exists(at(f"{ready}/{part}/{_EMPTIED}")):
-            _move(fs, at(f"{ready}/{part}"), at(f"{aside}/_emptied/{part}"))
-        else:
-            _move(fs, at(f"{ready}/{part}"), at(f"{path}/{part}"))
-    _move(fs, at(ready), at(f"{aside}/_done"))
-
-
-def _replace(df: DataFrame, path: str, partition_by: Sequence[str], whole: bool, emptied: Sequence[str] = ()) -> None:
-    spark = df.sparkSession
-    finish_replacement(spark, path)
-    fs, at = _files(spark, path)
-    staged = f"{_beside(path, 'staged')}-{uuid.uuid4().hex}"
+def _write(df: DataFrame, path: str, partition_by: Sequence[str]) -> list[str]:
+    """Write to a new folder of the table; returns the folders of its partitions, from the table's folder on."""
+    name = f"{_WRITTEN}=w{uuid.uuid4().hex}"
     writer = _balanced(df, partition_by).write
-    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(staged)
-    for part in emptied:
-        fs.mkdirs(at(f"{staged}/{part}/{_EMPTIED}"))
-    fs.mkdirs(at(f"{staged}/{_WHOLE if whole or not fs.exists(at(path)) else f'_depth{len(partition_by)}'}"))
-    _move(fs, at(staged), at(_beside(path, "ready")))
-    finish_replacement(spark, path)
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(f"{path}/{name}")
+    return [f"{name}/{part}".rstrip("/") for part in _partitions(*files(df.sparkSession, f"{path}/{name}"), len(partition_by))]
+
+
+def _part(folder: str) -> str:
+    """The partition values in a folder's name."""
+    return folder.partition("/")[2]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    finish_replacement(spark, path)
-    fs, at = _files(spark, path)
-    return fs.exists(at(path.rstrip("/") + "/_SUCCESS"))
+    return _newest_version(spark, path)[1] is not None
+
+
+def table_note(spark: SparkSession, path: str) -> str | None:
+    """The note that the last writer of a table left with it."""
+    version = _newest_version(spark, path)[1]
+    return version and version["note"]
+
+
+def read_written(spark: SparkSession, path: str, part: str | None = None) -> DataFrame:
+    """The table at ``path``, or only one part of it, such as ``month=2025-01-01``.
+
+    Parts read on their own may differ in their columns.
+    """
+    version = _newest_version(spark, path)[1]
+    if version is None:
+        raise FileNotFoundError(f"no table at {path}")
+    folders = [f for f in version["folders"] if part is None or part in _part(f).split("/")]
+    if not folders:
+        return spark.createDataFrame([], StructType.fromJson(json.loads(version["schema"])))
+    return spark.read.option("basePath", path).parquet(*[f"{path}/{f}" for f in folders]).drop(_WRITTEN)
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``; None if there is none or it holds no file yet."""
-    if not table_exists(spark, path):
-        return None
-    fs, at = _files(spark, path)
-    found = fs.listFiles(at(path), True)
-    while found.hasNext():
-        if found.next().getPath().getName().endswith(".parquet"):
-            return spark.read.parquet(path)
-    return None
+    """The table at ``path``; None if there is none."""
+    return read_written(spark, path) if table_exists(spark, path) else None
+
+
+def unused_folders(spark: SparkSession, path: str, days: float = 7) -> list[str]:
+    """Folders below a table that its present version doesn't use and that are older than so many days."""
+    version = _newest_version(spark, path)[1]
+    used = {f.partition("/")[0] for f in version["folders"]} if version else set()
+    fs, at = files(spark, path)
+    before = (time.time() - days * 86400) * 1000
+    return sorted(st.getPath().toString() for st in fs.listStatus(at)
+                  if st.getPath().getName().startswith(f"{_WRITTEN}=") and st.getPath().getName() not in used
+                  and st.getModificationTime() < before)
 
 
 def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -112,14 +153,18 @@ def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    _replace(df, path, partition_by, whole=True)
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), note: str | None = None) -> None:
+    """Replace the table at ``path`` with ``df``; a ``note`` can say what it was made from."""
+    folders = _write(df, path, partition_by)
+    _switch(df.sparkSession, path, lambda _: folders, df.schema, note)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], emptied: Sequence[str] = ()) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], emptied: Sequence[str] = (),
+                       note: str | None = None) -> None:
     """Replace the partitions present in ``df`` and drop the ``emptied`` ones (as ``column=value``)."""
-    _replace(df, path, partition_by, whole=False, emptied=emptied)
+    folders = _write(df, path, partition_by)
+    gone = {_part(f) for f in folders} | set(emptied)
+    _switch(df.sparkSession, path, lambda old: [f for f in old if _part(f) not in gone] + folders, df.schema, note)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -128,10 +173,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = _balanced(df, partition_by).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Add rows to the table at ``path``: all of them or, if the write breaks off, none."""
+    folders = _write(df, path, partition_by)
+    _switch(df.sparkSession, path, lambda old: old + folders, df.schema, None)
 
 
 def _among(column: str, values: Collection) -> Column:

@@ -50,7 +50,7 @@ def merge_purchases(spark: SparkSession, raw_batch: DataFrame, clean_path: str,
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
-    return spark.read.parquet(clean_path).select(*ingest.PURCHASE_COLUMNS)
+    return sinks.read_written(spark, clean_path).select(*ingest.PURCHASE_COLUMNS)
 
 
 def stream_ingest_orders(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,

@@ -62,7 +62,7 @@ def stream_score_feature_maps(spark: SparkSession, data_dir: str, version: str =
                   f"{root}/_checkpoint", continuous=continuous)
     if continuous:
         return query
-    return spark.read.parquet(f"{root}/answers").select(*SPARSE_ANSWER_COLUMNS)
+    return sinks.read_written(spark, f"{root}/answers").select(*SPARSE_ANSWER_COLUMNS)
 
 
 def stream_score_records(spark: SparkSession, data_dir: str, version: str = sjobs.TYPED_VERSION,
@@ -80,4 +80,4 @@ def stream_score_records(spark: SparkSession, data_dir: str, version: str = sjob
                   f"{root}/_checkpoint", continuous=continuous)
     if continuous:
         return query
-    return spark.read.parquet(f"{root}/answers").select(*TYPED_ANSWER_COLUMNS)
+    return sinks.read_written(spark, f"{root}/answers").select(*TYPED_ANSWER_COLUMNS)

@@ -30,12 +30,12 @@ def merge_service_batch(spark: SparkSession, batch: DataFrame, lines_path: str,
     staged = batch.withColumn("day", F.to_date("ts")).checkpoint(eager=True)
     sinks.merge_newest(spark, staged, lines_path, ["event_id"], "ts", "day", settled=True)
     days = [r[0] for r in staged.select("day").distinct().collect()]
-    touched = spark.read.parquet(lines_path).where(F.col("day").isin(days))
+    touched = sinks.read_written(spark, lines_path).where(F.col("day").isin(days))
     sinks.replace_partitions(hourly_metrics(touched.drop("day")).checkpoint(eager=True), metrics_path, ["day"])
 
 
 def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
-    return spark.read.parquet(metrics_path).select("window_start", "endpoint", "requests", "server_errors",
+    return sinks.read_written(spark, metrics_path).select("window_start", "endpoint", "requests", "server_errors",
                                                    "mean_latency_ms")
 
 

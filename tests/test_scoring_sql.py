@@ -5,6 +5,7 @@ import pytest
 from churnlens.plans import monitoring_sql
 from churnlens.plans import scoring as sjobs
 from churnlens.plans import scoring_sql as ref
+from churnlens.sources import sinks
 from churnlens.streaming import scoring as stream_scoring
 from churnlens.streaming import service as stream_service
 from tests.compare import assert_same_rows
@@ -33,5 +34,5 @@ def test_rerun_logs_each_request_once(spark, sf_dir):
     sjobs.score_records(spark, sf_dir)
     sjobs.score_records(spark, sf_dir)
     from churnlens.session import warehouse
-    log = spark.read.parquet(f"{warehouse(spark, sf_dir)}/typed_scoring/prediction_log")
+    log = sinks.read_written(spark, f"{warehouse(spark, sf_dir)}/typed_scoring/prediction_log")
     assert log.count() == log.select("request_id").distinct().count() > 0

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from churnlens.operators import ingest
+from churnlens.sources import sinks
 from churnlens.streaming import orders
 from tests.test_features_fixture import ORDER_SCHEMA, ORDERS
 
@@ -23,7 +24,7 @@ def test_merge_equals_full_ingest_and_is_idempotent(spark, tmp_path):
     again = {tuple(r) for r in orders.read_clean(spark, clean).collect()}
     full = {tuple(r) for r in ingest.clean_orders(raw).collect()}
     assert after == full == again
-    q = {r.order_id: r.reason for r in spark.read.parquet(quarantine).collect()}
+    q = {r.order_id: r.reason for r in sinks.read_written(spark, quarantine).collect()}
     assert q == {"6-0": "missing_user"}
     # an older batch arriving after a newer one does not win
     orders.merge_purchases(spark, raw.where(F.col("ingested_at") < F.lit(cut)), clean, quarantine)
@@ -69,13 +70,12 @@ def test_sparse_answers_do_not_depend_on_batches(spark, sf_dir, tmp_path):
         root = str(tmp_path / f"sp{n}")
         for part in _split(req, n):
             scoring.merge_sparse_batch(spark, part, bundle, root)
-        rows = spark.read.parquet(root + "/answers").select(*scoring.SPARSE_ANSWER_COLUMNS).collect()
+        rows = sinks.read_written(spark, root + "/answers").select(*scoring.SPARSE_ANSWER_COLUMNS).collect()
         out.append({tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows})
     assert out[0] == out[1] and len(out[0]) > 0
 
 
 def test_csv_export_round_trips(spark, tmp_path):
-    from churnlens.sources import sinks
     rows = [(1, 0.25, 1), (2, 0.125, 0), (3, None, 1)]
     df = spark.createDataFrame(rows, "user_id long, proba_churn double, y_true int")
     path = str(tmp_path / "scores")
