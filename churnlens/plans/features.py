@@ -195,7 +195,8 @@ MONTHLY_COLUMNS = (["snapshot_date", "user_id", "signup_date", "last_date", "chu
                    + feat.feature_columns(sorted(CATEGORY_LEVELS), ["Norte", "Sur"], ["Web", "WhatsApp"]))
 
 
-def _monthly_note(spark: SparkSession, data_dir: str, first, last, days: int) -> str:
+def monthly_note(spark: SparkSession, data_dir: str, first=MONTHLY_FIRST, last=MONTHLY_LAST,
+                 days: int = HORIZON_DAYS) -> str:
     """What stored snapshots were made from."""
     return json.dumps([str(first), str(last), days, _raw_print(spark, data_dir)])
 
@@ -205,7 +206,7 @@ def monthly_feature_snapshots(spark: SparkSession, data_dir: str, first=MONTHLY_
     """Labelled features at every month start, fixed columns, one partition per snapshot."""
     snaps = month_starts(first, last)
     path = f"{warehouse(spark, data_dir)}/monthly_feature_snapshots"
-    note = _monthly_note(spark, data_dir, first, last, days)
+    note = monthly_note(spark, data_dir, first, last, days)
     sinks.replace_partitions(monthly_frame(spark, data_dir, snaps, days), path, ["snapshot_date"], note=note)
     return (sinks.read_written(spark, path)
             .where(F.col("snapshot_date").isin([F.lit(s) for s in snaps]))
@@ -229,7 +230,7 @@ def monthly_frame(spark: SparkSession, data_dir: str, snaps, days: int = HORIZON
 def monthly_snapshots_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly snapshots, built first when missing, stale or of another horizon."""
     path = f"{warehouse(spark, data_dir)}/monthly_feature_snapshots"
-    if sinks.table_note(spark, path) != _monthly_note(spark, data_dir, MONTHLY_FIRST, MONTHLY_LAST, HORIZON_DAYS):
+    if sinks.table_note(spark, path) != monthly_note(spark, data_dir):
         monthly_feature_snapshots(spark, data_dir)
     # The table may hold snapshots of other calls too.
     return (sinks.read_written(spark, path)

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from churnlens.functions.dates import month_starts, week_start
-from churnlens.operators import maturity
+from churnlens.operators import distributions, incidents, maturity
 from churnlens.operators import monitoring as mon
 from churnlens.operators import service as svc
+from churnlens.operators import significance
 from churnlens.operators.features import BASE_FEATURES
 from churnlens.operators.ranking import exact_quantile
 from churnlens.plans import features as fjobs
@@ -23,6 +24,7 @@ DRIFT_CURRENT = dt.date(2025, 5, 1)
 RETRAIN_SNAPSHOT = dt.date(2025, 5, 1)
 RETRAIN_VERSION = "v4"
 NUMERIC_DRIFT_FEATURES = BASE_FEATURES + ["share_Accesorio", "share_Cerveza", "share_Destilado", "share_Vino"]
+DISTANCE_FIRST, DISTANCE_LAST = dt.date(2025, 1, 1), dt.date(2025, 5, 1)
 LABEL_WAITS = (0, 7, 30, 60, 120)
 # Business floors of the live metrics.
 METRIC_FLOORS = {"precision_top10": 0.9, "recall_top10": 0.1}
@@ -285,3 +287,58 @@ def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     return maturity.label_maturity(tables.read_purchases(spark, data_dir),
                                    month_starts(fjobs.MONTHLY_FIRST, fjobs.MONTHLY_LAST), LABEL_WAITS,
                                    fjobs.HORIZON_DAYS)
+
+
+def service_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages of each serving instance, by its failed health checks."""
+    prepare(spark)
+    return incidents.incidents(svc.distinct_lines(tables.read_service_log(spark, data_dir)))
+
+
+def change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which daily service and score figures began a lasting shift."""
+    service = service_health_report(spark, data_dir).unpivot(
+        "day", ["availability", "error_rate", "p95_latency_ms"], "metric", "value")
+    scores = (_dedup_log(spark, data_dir).groupBy(F.to_date("logged_at").alias("day"))
+              .agg(F.avg("proba_churn").alias("mean_proba"), F.avg((F.col("riesgo") == "ALTO").cast("double")).alias("alto_share"))
+              .unpivot("day", ["mean_proba", "alto_share"], "metric", "value"))
+    return incidents.lasting_shifts(service.unionByName(scores))
+
+
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals of the monthly live quality of each served bundle."""
+    outcomes = attach_outcomes(spark, data_dir).checkpoint(eager=True)
+    by = ["month", "model_version"]
+    rows = outcomes.select(F.trunc(F.to_date("logged_at"), "month").alias("month"), "model_version",
+                           F.col("proba_churn").alias("score"), F.col("churned_30d").alias("label"),
+                           (F.col("riesgo") == "ALTO").alias("flagged"))
+    return mon.performance_by_period(outcomes).join(significance.resampled_intervals(rows, by), by, "left").select(
+        *by, "predictions", "average_precision", "ap_low", "ap_high", "recall_top10", "recall_low", "recall_high")
+
+
+def _monthly_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored quantile sketches of each month's features; only months not yet summarised are read."""
+    path = f"{warehouse(spark, data_dir)}/feature_sketches"
+    snapshots = fjobs.monthly_snapshots_table(spark, data_dir)
+    note = fjobs.monthly_note(spark, data_dir)
+    wanted = set(month_starts(fjobs.MONTHLY_FIRST, fjobs.MONTHLY_LAST))
+    if sinks.table_note(spark, path) == note:
+        wanted -= {r[0] for r in sinks.read_written(spark, path).select("snapshot_date").distinct().collect()}
+    if wanted:
+        new = snapshots.where(F.col("snapshot_date").isin(sorted(wanted)))
+        sinks.replace_partitions(distributions.feature_sketches(new, "snapshot_date", NUMERIC_DRIFT_FEATURES), path,
+                                 ["snapshot_date"], note=note)
+    return sinks.read_written(spark, path)
+
+
+def drift_distance(spark: SparkSession, data_dir: str, first=DISTANCE_FIRST, last=DISTANCE_LAST) -> DataFrame:
+    """Per month and feature: how far its distribution is from training's and from that of the year before."""
+    sketches = _monthly_sketches(spark, data_dir)
+    now, then = F.col("n.snapshot_date"), F.col("p.snapshot_date")
+    trained, past = then == F.lit(fjobs.TRAINING_SNAPSHOT), then.between(F.add_months(now, -12), F.date_sub(now, 1))
+    pairs = (sketches.where(F.col("snapshot_date").between(F.lit(first), F.lit(last))).alias("n")
+             .join(sketches.alias("p"), (F.col("n.feature") == F.col("p.feature")) & (trained | past | (now == then)))
+             .select("n.*", F.col("p.sketch").alias("other"), F.col("p.customers").alias("weight"),
+                     trained.alias("from_training"), past.alias("from_past_year")))
+    return distributions.distances(pairs, {"snapshot_date": "date", "feature": "string", "customers": "long"},
+                                   ["from_training", "from_past_year"])

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from churnlens.operators import ingest
+from churnlens.operators import ingest, survival
 from churnlens.plans import features as fjobs
 from churnlens.plans import warehouse as wh
+from churnlens.plans.monitoring import DATA_END
 from churnlens.session import prepare
 from churnlens.sources import tables
 
@@ -102,3 +103,10 @@ def churn_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.col("user_id") == 1).alias("walkin_included")) \
         .withColumn("churn_rate", F.col("churners") / F.col("customers")) \
         .select("snapshot_date", "customers", "churners", "churn_rate", "mean_recency_days", "walkin_included")
+
+
+def time_to_repurchase(spark: SparkSession, data_dir: str, end=DATA_END) -> DataFrame:
+    """Per sales channel, the share of customers not yet back after each number of days since a purchase."""
+    waited = survival.waits(wh.clean_purchases(spark, data_dir, until=end), end)
+    canals = wh.clean_users(spark, data_dir).select("user_id", "canal")
+    return survival.kaplan_meier(waited.join(canals, "user_id", "left"), "canal")

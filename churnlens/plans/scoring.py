@@ -12,6 +12,7 @@ from churnlens.operators import bundles as bd
 from churnlens.operators import features as feat
 from churnlens.operators import metrics
 from churnlens.operators import scoring as sc
+from churnlens.operators import significance
 from churnlens.operators.ranking import running_totals
 from churnlens.plans import features as fjobs
 from churnlens.plans import training
@@ -225,6 +226,13 @@ def bundle_comparison(spark: SparkSession, data_dir: str, snapshot=COMPARISON_SN
                                             "flagged", "precision_top10", "recall_top10")
 
 
+def bundle_significance(spark: SparkSession, data_dir: str, snapshot=COMPARISON_SNAPSHOT) -> DataFrame:
+    """Per pair of bundles: whether one ranks the same customers better than the other, or by chance."""
+    bundles = _bundle_rows(spark, data_dir)
+    scored = score_with_bundles(spark, data_dir, snapshot, True, bundles).checkpoint(eager=True)
+    return significance.auc_differences(scored, [b["version"] for b in bundles])
+
+
 def backtest_bundle(spark: SparkSession, data_dir: str, version: str = "v1",
                     first=dt.date(2024, 12, 1), last=dt.date(2025, 5, 1)) -> DataFrame:
     """Quality of one bundle at each monthly snapshot after its training date."""
