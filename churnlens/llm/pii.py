@@ -1,15 +1,16 @@
 """Personal data in texts, found from anchors.
 
 One automaton pass finds what personal data can't lack: an at-sign, a plus, a
-digit, the scheme of a link, and cues such as "password" or "account".
-From each anchor a small parser walks outwards to the boundaries of the address
-or number and validates it.  Kinds: email, ip, card and phone numbers,
-account, the value that follows an identifier cue, and link, an address that
-names a user before its host.
+digit, the scheme of a link, cues such as "password" or "account", and the beginnings
+of well-known keys.  From each anchor a small parser walks outwards to the boundaries
+of the address or number and validates it.  Kinds: email, ip, card and phone numbers;
+account, an account or identity number after a cue; link, an address that names a user
+before its host; secret, a password after a cue or a key of a known form.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -21,9 +22,22 @@ DIGITS = frozenset("0123456789")
 HOST = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-")
 LOCAL = HOST | frozenset("._%+")
 DIALLED = DIGITS | frozenset(" ().-")
-KINDS = ("email", "ip", "card", "phone", "account", "link")
-#: Words that announce the identifier after them.
-CUES = ("password", "passwort", "passwd", "token", "account", "acct", "iban", "ssn", "passport", "api_key", "secret")
+KINDS = ("email", "ip", "card", "phone", "account", "link", "secret")
+#: Words that announce a password or key.
+PASSWORD_CUES = ("password", "passwort", "passwd", "pwd", "passphrase", "token", "api_key", "api-key", "api key", "apikey",
+                 "secret")
+#: Words that announce a number, and what the number looks like.
+NUMBER_CUES = {
+    **dict.fromkeys(("account", "acct", "konto"), r"[0-9](?:[ -]?[0-9]){5,16}"),
+    "iban": r"[A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30}",
+    **dict.fromkeys(("ssn", "social security"), r"[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}"),
+    "passport": r"[A-Za-z]{0,2}[0-9]{6,9}",
+}
+#: Beginnings of keys that show what they are, and the rest of each key.
+KEYS = {"AKIA": "[0-9A-Z]{16}", "ghp_": "[0-9A-Za-z]{36}", "github_pat_": "[0-9A-Za-z_]{40,}", "glpat-": "[0-9A-Za-z_-]{20}",
+        "sk_live_": "[0-9A-Za-z]{20,}", "xoxb-": "[0-9A-Za-z-]{20,}", "xoxp-": "[0-9A-Za-z-]{20,}", "AIza": "[0-9A-Za-z_-]{35}",
+        "eyJ": r"[\w-]+\.eyJ[\w-]+\.[\w-]+",
+        "-----BEGIN": r"[A-Z ]* PRIVATE KEY-----[\sA-Za-z0-9+/=]*-----END[A-Z ]* PRIVATE KEY-----"}
 SCHEMES = ("http://", "https://", "ftp://", "ssh://")
 
 Span = tuple[int, str, int]
@@ -85,14 +99,43 @@ def _phone(text: str, plus: int) -> int | None:
     return end if end > plus + 3 and text[end - 1] in DIGITS else None
 
 
-def _identifier(text: str, cue_end: int) -> tuple[int, int] | None:
-    """The value after a cue and a colon or equals sign: six characters or more, a digit among them."""
-    at = _run(text, cue_end, frozenset(" "))
-    if at >= len(text) or text[at] not in ":=":
+_END = r"(?![0-9A-Za-z])"
+_TO_NUMBER = re.compile(r"(?:[ _-]?(?:number|num|no|nr|id)\b\.?)?[ \t]*(?:is\b|[:=#])?[ \t]*", re.I)
+_NUMBERS = {cue: re.compile(form + _END) for cue, form in NUMBER_CUES.items()}
+_PASSWORD = re.compile(r"""["']?(?:[ \t]*[:=][ \t]*["']|[ \t]*[:=][ \t]*)([^\s"'<>,;]{6,})""")
+_KEYS = {start: re.compile(rest + _END if start[0] != "-" else rest) for start, rest in KEYS.items()}
+
+
+def _account(text: str, cue: str, cue_end: int) -> tuple[int, int] | None:
+    """The number after a cue, which words such as "number is" may part from it."""
+    start = _TO_NUMBER.match(text, cue_end).end()
+    if not (found := _NUMBERS[cue].match(text, start)):
+        return None
+    end = found.end()
+    if cue != "iban":
+        return start, end
+    # Words may follow, so the longest beginning whose check digits are right counts.
+    while end - start >= 15 and not _iban(text[start:end]):
+        end = max(text.rfind(" ", start, end), start)
+    return (start, end) if end - start >= 15 else None
+
+
+def _iban(text: str) -> bool:
+    """Whether an account number leaves 1 when divided by 97, its first four characters put last."""
+    plain = text.replace(" ", "")
+    return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def _password(text: str, cue_end: int) -> tuple[int, int] | None:
+    """The value after a cue and a colon or equals sign; letters alone count only right after an equals sign."""
+    found = _PASSWORD.match(text, cue_end)
+    if not found:
         return None
-    start = _run(text, at + 1, frozenset(" \"'"))
-    end = _run(text, start, HOST | {"_"})
-    return (start, end) if end - start >= 6 and any(c in DIGITS for c in text[start:end]) else None
+    start, end = found.span(1)
+    while text[end - 1] in ".)]}":
+        end -= 1
+    letters = text[start:end].isalpha() and text[start - 1] != "="
+    return None if letters or end - start < 6 else (start, end)
 
 
 def _link(text: str, scheme_end: int) -> tuple[int, int] | None:
@@ -108,9 +151,12 @@ def anchors() -> ahocorasick.Automaton:
         finder.add_word(digit, "digit")
     finder.add_word("@", "email")
     finder.add_word("+", "phone")
-    for cue in CUES:
-        for form in (cue, cue.upper(), cue.capitalize()):
-            finder.add_word(form, "account")
+    for kind, cues in (("account", NUMBER_CUES), ("password", PASSWORD_CUES)):
+        for cue in cues:
+            for form in (cue, cue.upper(), cue.capitalize(), cue.title()):
+                finder.add_word(form, f"{kind} {cue}")
+    for start in KEYS:
+        finder.add_word(start, f"key {start}")
     for scheme in SCHEMES:
         finder.add_word(scheme, "link")
     finder.make_automaton()
@@ -134,13 +180,21 @@ def find_spans(text: str | None, finder: ahocorasick.Automaton) -> list[Span]:
             if end := _phone(text, at):
                 if 10 <= sum(c in DIGITS for c in text[at:end]) <= 15:
                     found.append((at, "phone", end))
-        elif kind == "account":
-            if (span := _identifier(text, at + 1)) and span[0] >= after["account"]:
-                found.append((span[0], "account", span[1]))
-                after["account"] = span[1]
         elif kind == "link":
             if span := _link(text, at + 1):
                 found.append((span[0], "link", span[1]))
+        elif kind != "digit":
+            way, _, cue = kind.partition(" ")
+            if way == "account":
+                span = _account(text, cue, at + 1)
+            elif way == "password":
+                span = _password(text, at + 1)
+            else:
+                span = (at + 1 - len(cue), key.end()) if (key := _KEYS[cue].match(text, at + 1)) else None
+            kind = "account" if way == "account" else "secret"
+            if span and span[0] >= after[kind]:
+                found.append((span[0], kind, span[1]))
+                after[kind] = span[1]
         else:
             if at >= after["ip"]:
                 for start, end, valid in _addresses(text, at):

@@ -31,12 +31,32 @@ def test_personal_data_equals_patterns():
     rng, finder = random.Random(3), pii.anchors()
     texts = EDGES + ["".join(rng.choices("a1.@+ -(4é", k=40)) for _ in range(3000)]
     for text in texts:
-        found = [s for s in pii.find_spans(text, finder) if s[1] not in ("account", "link")]
+        found = [s for s in pii.find_spans(text, finder) if s[1] in ("email", "ip", "card", "phone")]
         assert found == [s for *_, s in sorted(plain_spans(text))], text
-    assert (10, "account", 17) in pii.find_spans("password: abc123x", finder)
     assert (8, "link", 27) in pii.find_spans("https://me:pw1@host.example/x", finder)
 
 
+#: Made-up accounts and secrets: text, and what is found after its bar.
+PRIVATE = ["IBAN: |DE89 3704 0044 0532 0130 00", "my IBAN |DE89370400440532013000", "iban |GB82 WEST 1234 5698 7654 32| OK 12",
+           "account number: |12345678", "Account no. |1234-5678 90", "ssn |123-45-6789", "Passport is |AB1234567",
+           "passwort=|geheimwort", "password: |hunter2!x", 'api_key = "|abcdef123|"', "(password: |abc123x|).",
+           "key |AKIA" + "A1" * 8, "|ghp_" + "a1" * 18, "|eyJhbGci.eyJzdWIi.c2ln-_x| end",
+           "|-----BEGIN RSA PRIVATE KEY-----\nabc+/=\n-----END RSA PRIVATE KEY-----"]
+PUBLIC = ["IBAN: DE88 3704 0044 0532 0130 00", "account of 12 people", "accounting 12345678", "password: required",
+          "ssn 123-456-789", "the secret of success", "token", "Account number: 12", "AKIA short", "iban DE89", "password = ", "pwd:"]
+
+
+def test_accounts_and_secrets():
+    finder = pii.anchors()
+
+    def private(text):
+        return [text[s:e] for s, kind, e in pii.find_spans(text, finder) if kind in ("account", "secret")]
+
+    for text in PRIVATE:
+        assert private(text.replace("|", "")) == [text.split("|")[1]], text
+    assert [private(t) for t in PUBLIC] == [[]] * len(PUBLIC)
+
+
 def test_personal_data_of_rows(documents):
     rows = pii.find_personal_data(documents((1, None), (2, "a@b.c"), (2, "a@b.c"), (None, ""))).collect()
     assert sorted((r["doc_id"] or 0, len(r["spans"])) for r in rows) == [(0, 0), (1, 0), (2, 1), (2, 1)]
