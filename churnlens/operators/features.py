@@ -267,11 +267,11 @@ def _many_snapshots(orders, snaps, days, cats, label, inclusive, label_orders) -
 def _finish(base: DataFrame, users: DataFrame, region_levels, canal_levels, cats, label) -> DataFrame:
     s = F.col("snapshot_date")
     joined = base.join(users.select("user_id", "signup_date", "region", "canal"), "user_id", "left")
-    spend = F.coalesce(F.col("spend"), F.lit(0.0))
+    spend = F.nanvl(F.coalesce(F.col("spend"), F.lit(0.0)), F.lit(0.0))  # an amount can be NaN
     tenure, arpu = tenure_and_arpu(F.datediff(s, F.col("signup_date")), spend)
     total = F.coalesce(F.col("cat_total"), F.lit(0.0))
     denom = F.when(total == 0, F.lit(1.0)).otherwise(total)
-    shares = [(F.coalesce(F.col(f"cat_{i}"), F.lit(0.0)) / denom).alias(f"share_{c}")
+    shares = [F.nanvl(F.coalesce(F.col(f"cat_{i}"), F.lit(0.0)) / denom, F.lit(0.0)).alias(f"share_{c}")
               for i, c in enumerate(cats)]
     dummies = ([F.coalesce((F.col("region") == F.lit(lv)).cast("int"), F.lit(0)).alias(f"region_{lv}")
                 for lv in region_levels] +
