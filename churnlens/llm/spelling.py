@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.tables import bounded_sample
+from churnlens.llm.tables import bounded_sample, in_small_batches
 
 MIN_LETTERS = 5
 MIN_COUNT = 3
@@ -64,7 +64,7 @@ def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
                     found.clear()
         yield table()
 
-    return (docs.select("text").mapInPandas(counted, "word binary, n long")
+    return (in_small_batches(docs).select("text").mapInPandas(counted, "word binary, n long")
             .groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n"))
             .where(F.col("n") >= min_count))
 

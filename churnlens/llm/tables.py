@@ -13,6 +13,15 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def in_small_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
+    """The same documents; from now on, Python functions of the session get at most so many rows at once.
+
+    Texts can be long, and a batch is held whole.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return docs
+
+
 def bucket_of(key: str, modulus: int) -> Column:
     """Remainder of the CRC-32 of a key's text form; picks held-out rows."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % modulus
