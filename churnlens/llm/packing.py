@@ -14,7 +14,7 @@ import os
 import string
 import struct
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from churnlens.llm.tables import in_small_batches
+
 #: Bytes of text meant for a group.
 GROUP_BYTES = 1 << 22
 #: Different words whose tokens a task remembers.
@@ -34,6 +36,7 @@ _TOKEN = 4
 _MARKS = string.punctuation.encode()
 
 EXAMPLES = "doc_id long, doc_tokens long, ids binary, loss binary"
+Step = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
 PIECES = "doc_id long, start long, doc_tokens long, ids binary, loss binary"
 
 
@@ -73,13 +76,8 @@ class _Piece:
         return start + int(np.searchsorted(np.cumsum(np.frombuffer(self.loss, np.uint8, most, start) != 0), loss, "right"))
 
 
-def encode(docs: DataFrame, tokenizer: str, end: int = 1) -> DataFrame:
-    """Examples of the tokens of each text and then the token ``end``; all bear loss.
-
-    ``tokenizer`` is the JSON text of a tokenizer that lower-cases, parts words at white
-    space and wherever letters meet other characters, and joins punctuation.  The tokens
-    of a word are thus worked out once.  Null texts are empty.
-    """
+def _encoder(tokenizer: str, end: int) -> Step:
+    """Turns texts into examples; a word's tokens are worked out once."""
     last = end.to_bytes(_TOKEN, "little")
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,7 +106,7 @@ def encode(docs: DataFrame, tokenizer: str, end: int = 1) -> DataFrame:
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[rows].to_numpy(), "doc_tokens": [len(i) // _TOKEN for i in ids],
                                     "ids": ids, "loss": None})
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInPandas(encoded, EXAMPLES)
+    return encoded
 
 
 def _pieces(rows: pd.DataFrame) -> Iterator[_Piece]:
@@ -122,6 +120,26 @@ def _table(pieces: list[_Piece], **more: list[int]) -> pd.DataFrame:
                          **more})
 
 
+def _fitter(limits: Limits) -> Step:
+    """Cuts examples into pieces that each fit an empty sequence."""
+    def fitting(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held, size = [], 0
+            for example in _pieces(batch):
+                start, tokens = 0, len(example.ids) // _TOKEN
+                while start < tokens:
+                    end = example.reach(start, limits.tokens, limits.loss)
+                    held.append(example.cut(start, end))
+                    size += (end - start) * _TOKEN
+                    start = end
+                if size > _HELD:
+                    yield _table(held)
+                    held, size = [], 0
+            yield _table(held)
+
+    return fitting
+
+
 def _sequences(pieces: list[_Piece], limits: Limits) -> Iterator[list[_Piece]]:
     """Fill sequences one after the other.  Each piece must fit an empty one."""
     by_size = defaultdict(list)
@@ -152,6 +170,20 @@ def _sequences(pieces: list[_Piece], limits: Limits) -> Iterator[list[_Piece]]:
         yield sequence
 
 
+def _pack(pieces: DataFrame, groups: int, limits: Limits) -> DataFrame:
+    def packed(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
+        pieces, sequence_ids, offsets = [], [], []
+        rows = rows.sort_values(["doc_id", "start", "ids"])  # so that reruns agree
+        for i, sequence in enumerate(_sequences(list(_pieces(rows)), limits)):
+            pieces += sequence
+            sequence_ids += [(key[0] << 32) + i] * len(sequence)
+            offsets += [0, *accumulate(len(p.ids) // _TOKEN for p in sequence[:-1])]
+        return _table(pieces, sequence_id=sequence_ids, offset=offsets)
+
+    return (pieces.groupBy(F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)).alias("group"))
+            .applyInPandas(packed, PIECES + ", sequence_id long, offset long"))
+
+
 def pack(examples: DataFrame, groups: int, limits: Limits = Limits()) -> DataFrame:
     """Pack examples into sequences within the limits.
 
@@ -165,36 +197,18 @@ def pack(examples: DataFrame, groups: int, limits: Limits = Limits()) -> DataFra
     between groups) and ``offset`` in the sequence.  Each token is in one piece.  An
     example without tokens has no piece.  Examples may repeat, and share a null doc_id.
     """
-    def fitting(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            held, size = [], 0
-            for example in _pieces(batch):
-                start, tokens = 0, len(example.ids) // _TOKEN
-                while start < tokens:
-                    end = example.reach(start, limits.tokens, limits.loss)
-                    held.append(example.cut(start, end))
-                    size += (end - start) * _TOKEN
-                    start = end
-                if size > _HELD:
-                    yield _table(held)
-                    held, size = [], 0
-            yield _table(held)
-
-    def packed(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        pieces, sequence_ids, offsets = [], [], []
-        rows = rows.sort_values(["doc_id", "start", "ids"])  # so that reruns agree
-        for i, sequence in enumerate(_sequences(list(_pieces(rows)), limits)):
-            pieces += sequence
-            sequence_ids += [(key[0] << 32) + i] * len(sequence)
-            offsets += [0, *accumulate(len(p.ids) // _TOKEN for p in sequence[:-1])]
-        return _table(pieces, sequence_id=sequence_ids, offset=offsets)
-
-    return (examples.select("doc_id", "doc_tokens", "ids", "loss").mapInPandas(fitting, PIECES)
-            .groupBy(F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)).alias("group"))
-            .applyInPandas(packed, PIECES + ", sequence_id long, offset long"))
+    return _pack(examples.select("doc_id", "doc_tokens", "ids", "loss").mapInPandas(_fitter(limits), PIECES), groups, limits)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), end: int = 1) -> DataFrame:
-    """Encode the documents and pack them; see ``encode`` and ``pack``."""
+    """Pack the tokens of each text and then the token ``end``; all bear loss.  See ``pack``.
+
+    ``tokenizer`` is the JSON text of a tokenizer that lower-cases, parts words at white
+    space and wherever letters meet other characters, and joins punctuation.  Null texts
+    are empty.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return pack(encode(docs, tokenizer, end), 1 + size // GROUP_BYTES, limits)
+    encoded, fitting = _encoder(tokenizer, end), _fitter(limits)
+    pieces = (in_small_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+              .mapInPandas(lambda batches: fitting(encoded(batches)), PIECES))
+    return _pack(pieces, 1 + size // GROUP_BYTES, limits)
