@@ -110,3 +110,10 @@ def test_dummy_levels(spark, tables):
     users, _ = tables
     lv = {(r.column_name, r.level): (r.kept, r.feature_name) for r in feat.learn_dummy_levels(users).collect()}
     assert lv[("region", "Centro")] == (False, None) and lv[("canal", "WhatsApp")] == (True, "canal_WhatsApp")
+
+
+def test_nan_amount_counts_as_zero(spark, tables):
+    orders = ingest.clean_orders(spark.createDataFrame(
+        [(1, "1-0", D(2024, 2, 1), float("nan"), "Vino", 0, T0), (1, "1-1", D(2024, 3, 1), 4.0, "Cerveza", 0, T0)], ORDER_SCHEMA))
+    row = _table((tables[0], orders), [S])[S, 1]
+    assert (row.freq_180, row.spend_total, row.spend_avg, row.arpu, row.share_Vino) == (2, 0, 0, 0, 0)
