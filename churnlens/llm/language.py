@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Documents and characters that a language is learned from, at most.
 SAMPLE_DOCS, SAMPLE_CHARS = 200, 60_000
+#: Most picked documents that are sent to every task.
+BROADCAST_ROWS = 1_000_000
 #: Words that a task remembers before it starts afresh.
 REMEMBERED = 400_000
 #: Sums for a text are kept side by side in one integer, this many bits each.
@@ -110,14 +112,14 @@ def learn_languages(labelled: DataFrame, docs: int = SAMPLE_DOCS, chars: int = S
     """Learn from rows with doc_id, text and lang, by language at most ``docs`` documents and ``chars``
     characters of different words, chosen by a hash of doc_id.  Rows without lang or text teach nothing."""
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = known.groupBy("lang").count()
-    # Thin out each language to a few times what is wanted, so that no window holds a whole language.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
-    picked = (known.select("doc_id", "lang", F.xxhash64("doc_id").alias("place")).join(sizes, "lang")
-              .where(F.shiftrightunsigned("place", 32) * F.col("count") <= float(docs * 4 << 32))
-              .withColumn("rank", rank).where(F.col("rank") <= docs).select("doc_id", "lang", "rank"))
+    # Spark keeps the first rows of each language in every task before it deals them out by language.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    picked = (known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= docs)
+              .select("doc_id", "lang", "rank").checkpoint())
+    if picked.count() <= BROADCAST_ROWS:  # then the texts needn't move to be picked
+        picked = F.broadcast(picked)
     words: dict[str, dict[str, None]] = {}
-    for row in known.select("doc_id", "text").join(picked, "doc_id").orderBy("lang", "rank").toLocalIterator():
+    for row in known.select("doc_id", "lang", "text").join(picked, ["doc_id", "lang"]).orderBy("lang", "rank").toLocalIterator():
         own = words.setdefault(row["lang"], {})
         for written in row["text"].lower().split():
             own[f" {''.join(filter(str.isalpha, written))} "] = None

@@ -5,9 +5,10 @@ i * golden ratio mod 1; the cumulative target shares say which source owns that
 point.  The points fill the unit interval evenly, so every stretch of the mix,
 not only the whole, is near its targets.  A source's documents are shuffled by a
 hash and laid end to end; its r-th slot takes the r-th block of that stream, from
-the start again when the stream is used up.  Each source gets as many blocks as its
-target needs, the last one cut to the words still due; blocks for which it owns no
-point share the slots of others.
+the start again when the stream is used up.  So the points decide how many blocks a
+source gives, within a few blocks of its target.  A few blocks matter to a small
+source: one whose target is under ``STEADY`` blocks gets its target to the word
+instead, and blocks for which it owns no point share the slots of others.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from churnlens.llm.tables import with_running_total
 #: Slots of a mix.
 SLOTS = 1 << 17
 GOLDEN = 0.6180339887498949
+#: Blocks from which a source's points alone decide what it gives.
+STEADY = 1 << 10
 #: Most often that a document may be taken.
 REPEATS = 3
 
@@ -59,7 +62,7 @@ def source_targets(sized: DataFrame, repeats: int = REPEATS) -> DataFrame:
                                F.lit(0.0)).alias("target")))
 
 
-def schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
+def schedule(targets: DataFrame, slots: int = SLOTS, repeats: int = REPEATS) -> DataFrame:
     """The mix's blocks: ``slot``, ``source``, ``rank`` among the source's blocks, ``block_words``.
 
     It has at most one row for each slot and one for each source, at any size of the corpus.
@@ -78,9 +81,13 @@ def schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
              .withColumn("owner", F.expr("coalesce(filter(edges, e -> e.upper > point)[0], element_at(edges, -1))"))
              .select("slot", F.col("owner.source").alias("source"))
              .withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1))
-    due = (targets.where("target > 0")
-           .select("source", F.round("target").cast("long").alias("due"), F.sum("target").over(every).alias("total"))
-           .withColumn("width", F.greatest(F.ceil(F.col("total") / slots), F.lit(1))).where("due > 0")
+    owned = drawn.groupBy(F.col("source").alias("owner")).agg(F.count(F.lit(1)).alias("points"))
+    by_points = F.least(F.col("points") * F.col("width"), F.col("source_size") * repeats)
+    due = (targets.where("target > 0").withColumn("total", F.sum("target").over(every))
+           .withColumn("width", F.greatest(F.ceil(F.col("total") / slots), F.lit(1)))
+           .join(owned, F.expr("source <=> owner"), "left")
+           .select("source", "total", "width", F.when(F.col("target") >= F.col("width") * STEADY, by_points)
+                   .otherwise(F.round("target")).cast("long").alias("due")).where("due > 0")
            .withColumn("rank", F.explode(F.expr("sequence(0L, (due - 1) div width)"))))
     # Sources start at different points, else all small ones would share the same slot.
     point = ((F.col("b.rank") + 1) * GOLDEN + F.pmod(F.xxhash64("b.source"), F.lit(1 << 20)) / (1 << 20)) % 1.0
@@ -100,7 +107,7 @@ def mix(sized: DataFrame, slots: int = SLOTS, repeats: int = REPEATS) -> DataFra
     and 0 words.  No document is taken more than ``repeats`` times.
     """
     targets = source_targets(sized, repeats).checkpoint()
-    plan = schedule(targets, slots)
+    plan = schedule(targets, slots, repeats)
     blocks = F.broadcast(plan)  # a row for each slot and source at most
     width = targets.agg(F.greatest(F.ceil(F.sum("target") / slots), F.lit(1)).alias("width"))
     placed = with_running_total(sized.select("doc_id", "source", "size"), F.col("source"), ["doc_id"],
@@ -122,9 +129,9 @@ def mix(sized: DataFrame, slots: int = SLOTS, repeats: int = REPEATS) -> DataFra
 
 
 def words_taken(pieces: DataFrame) -> DataFrame:
-    """Per document, the words that a mix takes from it, repeats counted."""
+    """Per document, the words that a mix takes from it, repeats counted, and the first slot that it fills."""
     return (pieces.groupBy("doc_id", "source", "size", "source_size", "target")
-            .agg(F.sum("words").alias("taken")))
+            .agg(F.sum("words").alias("taken"), F.min(F.when(F.col("words") > 0, F.col("slot"))).alias("first_slot")))
 
 
 def apply_mix(docs: DataFrame, sized: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = read(spark, data_dir, "documents").select(
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size")).checkpoint()
     return (mixing.words_taken(mixing.mix(sized))
-            .select("doc_id", "size", "source_size", "target", "taken", "source"))
+            .select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,20 @@ def test_small_sources_beside_a_large_one_meet_their_targets(spark):
     assert taken.count() == 13 and all(abs(r["taken"] - r["target"]) <= 0.5 for r in taken.collect())
 
 
+def test_every_stretch_of_a_mix_is_near_its_targets(spark):
+    rows = [(i, ["a", "b", "c"][i % 3], 40) for i in range(3000)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long").checkpoint()
+    pieces = mixing.mix(sized, slots=8192).where("slot IS NOT NULL").groupBy(
+        F.floor(F.col("slot") / 512).alias("stretch"), "source").agg(F.sum("words").alias("words")).collect()
+    words = {(r["stretch"], r["source"]): r["words"] for r in pieces}
+    for stretch in range(15):
+        total = sum(words[stretch, s] for s in "abc")
+        assert all(abs(words[stretch, s] / total - share / 6) < 0.01 for s, share in zip("abc", (1, 2, 3)))
+    width = -(-3000 * 40 // 8192)
+    for r in mixing.words_taken(mixing.mix(sized, slots=8192)).groupBy("source", "target").agg(F.sum("taken").alias("n")).collect():
+        assert r["n"] % width == 0 and abs(r["n"] - r["target"]) <= 4 * width  # whole blocks, one for each point
+
+
 def test_documents_are_repeated_as_the_mix_takes_them(spark):
     rows = [(i, "a", "x " * 5) for i in range(40)] + [(i, "b", "y " * 5) for i in range(50, 450)]
     rows += [(900, "a", None), (901, None, ""), (None, "a", "x " * 5), (49, "a", "x " * 5), (49, "a", "x " * 5)]
