@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from churnlens.functions.dates import as_date
-from churnlens.operators import metrics, models, sampling
+from churnlens.operators import importance, metrics, models, sampling
 from churnlens.plans import features as fjobs
 from churnlens.plans import warehouse as wh
 from churnlens.session import warehouse
@@ -187,15 +187,39 @@ def train_churn_model(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAININ
         "precision_top10 double, recall_top10 double, train_rows bigint, test_rows bigint, n_features int")
 
 
+def trained_manifest(spark: SparkSession, data_dir: str, version: str) -> dict:
+    path = f"{bundles_root(spark, data_dir)}/{version}/manifest"
+    return json.loads(sinks.read_written(spark, path).first()[0])
+
+
 def load_trained_bundle(spark: SparkSession, data_dir: str, version: str):
     """Manifest and calibrated model of a trained version; fails when absent."""
-    root = f"{bundles_root(spark, data_dir)}/{version}"
     if version not in trained_versions(spark, data_dir):
         raise LookupError(f"trained bundle version {version!r} not found")
-    manifest = json.loads(sinks.read_written(spark, f"{root}/manifest").first()[0])
+    manifest = trained_manifest(spark, data_dir, version)
+    root = f"{bundles_root(spark, data_dir)}/{version}"
     return manifest, models.CalibratedModel.load(spark, f"{root}/{manifest['model']}")
 
 
+def feature_importance(spark: SparkSession, data_dir: str, snapshot=fjobs.TRAINING_SNAPSHOT,
+                       seed: int = SEED) -> DataFrame:
+    """Which inputs the newest bundle trained at a snapshot relies on, measured on its holdout.
+
+    One is trained first only if there is none.
+    """
+    s = as_date(snapshot)
+
+    def trained_then() -> list[dict]:
+        manifests = [trained_manifest(spark, data_dir, v) for v in trained_versions(spark, data_dir)]
+        return sorted((m for m in manifests if m["snapshot_date"] == s.isoformat()), key=lambda m: m["created_at"])
+
+    if not trained_then():
+        train_churn_model(spark, data_dir, s)
+    manifest, model = load_trained_bundle(spark, data_dir, trained_then()[-1]["version"])
+    _, holdout = _split_tables(fjobs.feature_table(spark, data_dir, s))
+    return importance.feature_importance(holdout, model.transform, model_features(manifest), seed=seed)
+
+
 def retraining_cadence(spark: SparkSession, data_dir: str, trained_on=CADENCE_SNAPSHOTS,
                        candidates=models.CANDIDATES) -> DataFrame:
     """Quality, month by month, of models trained at past snapshots.

@@ -68,3 +68,10 @@ def test_training_job_links(spark, data_root):
     assert rescored == pytest.approx({r.user_id: r.proba_churn for r in saved.collect()})
     with pytest.raises(LookupError):
         training.load_trained_bundle(spark, small, "no-such-version")
+    versions = training.trained_versions(spark, small)
+    relied_on = training.feature_importance(spark, small).collect()
+    assert training.trained_versions(spark, small) == versions  # nothing is fitted again
+    assert {r.feature for r in relied_on} == set(manifest["feature_cols"])
+    assert sorted(r.importance_rank for r in relied_on) == list(range(1, 16))
+    newest = max((training.trained_manifest(spark, small, v) for v in versions), key=lambda m: m["created_at"])
+    assert all((r.test_rows, r.base_auc) == (first.test_rows, pytest.approx(newest["holdout_roc_auc"])) for r in relied_on)
