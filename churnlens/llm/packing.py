@@ -86,7 +86,7 @@ def _encoder(tokenizer: str, end: int) -> Step:
         merges = Tokenizer(whole.model)  # all that a word of ASCII letters needs
 
         def learn(words: set[bytes], model: Tokenizer) -> None:
-            found = model.encode_batch([w.decode(errors="replace") for w in words], add_special_tokens=False)
+            found = model.encode_batch_fast([w.decode(errors="replace") for w in words], add_special_tokens=False)
             known.update((w, struct.pack(f"<{len(f.ids)}I", *f.ids)) for w, f in zip(words, found))
 
         def tokens(text: bytes) -> bytes:
