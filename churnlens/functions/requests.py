@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+
+def with_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are worked out once per row, however many later columns and filters use them.
+
+    Spark may copy the expression of a plain column to each place that uses it, and so
+    parse a body dozens of times.  It copies nothing out of an exploded array.
+    """
+    cells = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.explode(F.array(cells)).alias("_once")).select(*df.columns, "_once.*")
 
 
 def parsed(body: Column | str = "body") -> Column:

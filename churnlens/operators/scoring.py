@@ -35,16 +35,16 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def parse_feature_maps(requests: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
     """Adds ``reason`` (NULL when accepted), the aligned values and ``unknown_keys``."""
-    v = rq.parsed("body")
-    staged = distinct_requests(requests).withColumn("_m", rq.object_map(v, "$.features"))
+    staged = rq.with_once(distinct_requests(requests), _m=rq.object_map(rq.parsed("body"), "$.features"))
     m = F.col("_m")
     aligned = [rq.aligned_value(m, c).alias(c) for c in feature_cols]
     total = sum((rq.aligned_value(m, c) for c in feature_cols[1:]), rq.aligned_value(m, feature_cols[0]))
     reason = (F.when(m.isNull() | ~rq.all_values_finite(m), F.lit("malformed"))
               .when(F.size(m) == 0, F.lit("empty"))
               .when(total == 0, F.lit("zero_sum")))
-    return staged.select("request_id", "received_at", "user_id", reason.alias("reason"), *aligned,
-                         F.when(m.isNotNull(), rq.unknown_key_count(m, feature_cols)).alias("unknown_keys"))
+    return rq.with_once(staged, reason=reason).select("request_id", "received_at", "user_id", "reason", *aligned,
+                                                      F.when(m.isNotNull(), rq.unknown_key_count(m, feature_cols))
+                                                      .alias("unknown_keys"))
 
 
 def aligned_feature_maps(parsed: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
@@ -77,25 +77,26 @@ def record_fields(feature_cols: Sequence[str]) -> list[str]:
 
 def parse_records(requests: DataFrame, numeric_fields: Sequence[str]) -> DataFrame:
     """Adds ``status``, ``reason``, the numeric fields as double and raw region / canal."""
-    v = rq.parsed("body")
-    staged = distinct_requests(requests).withColumn("_v", v).withColumn("_m", rq.object_map(F.col("_v")))
+    text_fields = ("region", "canal")
+    staged = rq.with_once(distinct_requests(requests), _v=rq.parsed("body"))
+    staged = rq.with_once(staged, _m=rq.object_map(F.col("_v")),
+                          **{f"_{f}_type": rq.json_type("_v", f"$.{f}") for f in text_fields})
     m = F.col("_m")
-    fields = list(numeric_fields) + ["region", "canal"]
+    fields = [*numeric_fields, *text_fields]
 
     def val(f):
         return F.try_element_at(m, F.lit(f))
     missing = F.exists(F.array(*[val(f).isNull() for f in fields]), lambda x: x)
     bad = [~rq.is_integral_number(val(f)) if f in COUNT_FIELDS else ~rq.is_finite_number(val(f))
            for f in numeric_fields]
-    bad += [rq.json_type("_v", f"$.{f}") != F.lit("STRING") for f in ("region", "canal")]
+    bad += [F.col(f"_{f}_type") != F.lit("STRING") for f in text_fields]
     invalid = F.exists(F.array(*bad), lambda x: x)
     reason = (F.when(m.isNull(), F.lit("malformed"))
               .when(missing, F.lit("missing_field"))
               .when(invalid, F.lit("invalid_value")))
-    return staged.select(
+    return rq.with_once(staged, reason=reason).select(
         "request_id", "received_at", "user_id",
-        F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
-        reason.alias("reason"),
+        F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"), "reason",
         *[val(f).try_cast("double").alias(f) for f in numeric_fields],
         val("region").alias("region"), val("canal").alias("canal"))
 

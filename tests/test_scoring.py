@@ -120,3 +120,12 @@ def test_missing_bundle_version_fails_by_name(spark, sf_dir):
     with pytest.raises(BundleNotFound, match="v9"):
         scoring.load_bundle(spark, sf_dir, version="v9")
     assert {r.version for r in scoring.load_bundle(spark, sf_dir, version="v1").collect()} >= {"v1"}
+
+
+def test_bodies_are_parsed_once(spark):
+    numeric = sc.record_fields(FEATURES)
+    valid = sc.parse_records(_df(spark, SPARSE), numeric).where("status = 'ok'").select(sc.feature_vector(FEATURES))
+    accepted = sc.score_feature_maps(sc.parse_feature_maps(_df(spark, SPARSE), FEATURES), BUNDLE)
+    for table in (valid, accepted):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1
