@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.operators import metrics
+from churnlens.operators import metrics, models, sampling
 from churnlens.plans import features, training
 
 
@@ -75,3 +75,23 @@ def test_training_job_links(spark, data_root):
     assert sorted(r.importance_rank for r in relied_on) == list(range(1, 16))
     newest = max((training.trained_manifest(spark, small, v) for v in versions), key=lambda m: m["created_at"])
     assert all((r.test_rows, r.base_auc) == (first.test_rows, pytest.approx(newest["holdout_roc_auc"])) for r in relied_on)
+
+
+def test_forests_leave_cores_to_boosting_and_folds_are_dealt_once(spark, monkeypatch):
+    dealt, given = [], {}
+    deal = sampling.stratified_folds
+
+    class Halves:
+        def transform(self, df):
+            return df.withColumn("proba_churn", F.col("x") / 2)
+
+    def fit(name, train, folds, feature_cols, **settings):
+        given[name] = settings.get("most_tasks")
+        return Halves()
+
+    monkeypatch.setattr(sampling, "stratified_folds", lambda *a: dealt.append(a) or deal(*a))
+    monkeypatch.setattr(models, "fit_calibrated", fit)
+    rows = spark.range(80).selectExpr("id AS user_id", "CAST(id % 5 AS double) AS x", "CAST(id % 2 AS int) AS churn_30d")
+    board = training._leaderboard(rows, ["x"])[0]
+    assert board.count() == 3 and len(dealt) == 1
+    assert given == {"LogReg": None, "GBM": None, "RandomForest": 2}  # three folds at once on eight cores
