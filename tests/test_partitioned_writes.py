@@ -1,4 +1,4 @@
-"""Writes by partition don't sort their rows, which would spill large tables to disk."""
+"""Writes by partition don't sort their rows, which would spill large tables to disk, and tasks read few rows at once."""
 
 from churnlens.session import prepare
 
@@ -13,3 +13,9 @@ def test_rows_are_not_sorted_by_partition(spark, tmp_path):
         assert sorted(tuple(r) for r in spark.table("unsorted_write").collect()) == [(i, i % 7) for i in range(100)]
     finally:
         spark.sql("drop table unsorted_write")
+
+
+def test_tasks_read_few_megabytes(spark):
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    prepare(spark)
+    assert spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= 32 << 20
