@@ -86,10 +86,9 @@ def stream_outcomes(spark: SparkSession, data_dir: str, max_files_per_trigger: i
         purchases.select(F.struct("*").alias("purchase")), allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Read from its files each time: a stored batch would take several times their size, in as few pieces.
         merge_outcome_batch(spark, batch.where("answer IS NOT NULL").select("answer.*"),
                             batch.where("purchase IS NOT NULL").select("purchase.*"), root)
-        batch.unpersist()
 
     query = drain(both, handle, f"{root}/_checkpoint", continuous=continuous)
     if continuous:

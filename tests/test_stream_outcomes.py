@@ -98,3 +98,20 @@ def test_stream_equals_batch_job(spark, sf_dir):
     want = monitoring.attach_outcomes(spark, sf_dir)
     assert first.exceptAll(want).isEmpty() and want.exceptAll(first).isEmpty()
     assert outcomes.stream_outcomes(spark, sf_dir).count() == want.count()
+
+
+def test_batches_are_not_kept_in_memory(spark, tmp_path, monkeypatch):
+    columns = {f.name: None for f in schemas.BY_TABLE["prediction_log"]}
+    log = {**columns, "logged_at": dt.datetime(2025, 1, 10, tzinfo=UTC), "user_id": 1, "model_version": "v1", "proba_churn": 0.5,
+           "riesgo": "BAJO"}
+    for name, rows in (("prediction_log", [log]), ("purchases", PURCHASES)):
+        spark.createDataFrame(rows, schemas.BY_TABLE[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    kept, merge = [], outcomes.merge_outcome_batch
+
+    def noted(spark, answers, purchases, root):
+        kept.append("InMemory" in purchases._jdf.queryExecution().executedPlan().toString())
+        merge(spark, answers, purchases, root)
+
+    monkeypatch.setattr(outcomes, "merge_outcome_batch", noted)
+    assert outcomes.stream_outcomes(spark, str(tmp_path)).count() == 1
+    assert kept and not any(kept)
